@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.columns import safe_ratio
+from cartwheel.operators.funnel import FUNNEL_STATS_MART_SQL
 
 
 def _dimension(m: DataFrame, name: str) -> DataFrame:
@@ -157,3 +158,86 @@ def top_ranked(ranking: DataFrame, k: int) -> DataFrame:
     """Brands ranked 1..k."""
     return ranking.where(F.col("rank") <= k).select("brand")
 
+
+
+# Reference SQL (DuckDB) for the reports below, over the funnel mart as a CTE named m.
+_MART = f"WITH m AS ({FUNNEL_STATS_MART_SQL})"
+
+# Reference SQL (DuckDB): sum of daily session counts per stage.
+DAILY_STAGE_TOTALS_SQL = _MART + """
+SELECT event_type, sum(session_count)::BIGINT AS sessions FROM m WHERE dimension = 'daily' GROUP BY event_type
+"""
+
+_HEADLINE = """
+SELECT coalesce(sum(session_count) FILTER (WHERE event_type = 'view'), 0)::BIGINT AS pv,
+       coalesce(sum(user_count) FILTER (WHERE event_type = 'view'), 0)::BIGINT AS uv,
+       coalesce(sum(session_count) FILTER (WHERE event_type = 'purchase'), 0)::BIGINT AS orders
+"""
+
+# Reference SQL (DuckDB): dashboard headline figures over 2023-09-01 .. 2023-12-31.
+OVERVIEW_KPIS_SQL = _MART + f"""
+, h AS ({_HEADLINE} FROM m WHERE dimension = 'daily' AND dt BETWEEN DATE '2023-09-01' AND DATE '2023-12-31')
+SELECT pv, uv, orders, CASE WHEN pv = 0 THEN 0.0 ELSE 100.0 * orders / pv END AS cvr FROM h
+"""
+
+# Reference SQL (DuckDB): headline figures from the global rows.
+GLOBAL_KPIS_SQL = _MART + f"""
+, h AS ({_HEADLINE} FROM m WHERE dimension = 'global')
+SELECT pv, uv, orders, CASE WHEN pv = 0 THEN 0.0 ELSE 100.0 * orders / pv END AS cvr FROM h
+"""
+
+# Reference SQL (DuckDB): daily series per stage.
+DAILY_TREND_SQL = _MART + """
+SELECT dt, event_type, session_count, user_count FROM m
+WHERE dimension = 'daily' AND dt BETWEEN DATE '2023-09-01' AND DATE '2023-12-31'
+"""
+
+_STAGES = """
+SELECT dimension, brand,
+       coalesce(sum(session_count) FILTER (WHERE event_type = 'view'), 0)::BIGINT AS v,
+       coalesce(sum(session_count) FILTER (WHERE event_type = 'cart'), 0)::BIGINT AS c,
+       coalesce(sum(session_count) FILTER (WHERE event_type = 'purchase'), 0)::BIGINT AS p
+FROM m
+"""
+
+# Reference SQL (DuckDB): step figures for the site and each top brand.
+FUNNEL_STEPS_SQL = _MART + f"""
+, s AS ({_STAGES} WHERE dimension IN ('global', 'brand') GROUP BY dimension, brand)
+SELECT brand, v AS view_sessions, c AS cart_sessions, p AS purchase_sessions,
+       c / nullif(v, 0) AS cart_share, p / nullif(v, 0) AS purchase_share,
+       (v - c) / nullif(v, 0) AS view_to_cart_loss, p / nullif(c, 0) AS cart_to_purchase
+FROM s
+"""
+
+# Reference SQL (DuckDB): brands ranked by purchase sessions.
+BRAND_RANKING_SQL = _MART + f"""
+, s AS ({_STAGES} WHERE dimension = 'brand' GROUP BY dimension, brand)
+SELECT brand, p AS purchase_sessions, CAST(row_number() OVER (ORDER BY p DESC, brand) AS INTEGER) AS rank FROM s
+"""
+
+# Reference SQL (DuckDB): per-brand conversion against the pooled rate.
+BRAND_KPIS_SQL = _MART + f"""
+, s AS ({_STAGES} WHERE dimension = 'brand' GROUP BY dimension, brand),
+pool AS (SELECT CASE WHEN sum(v) = 0 THEN 0.0 ELSE 100.0 * sum(p) / sum(v) END AS pooled_rate FROM s)
+SELECT brand, v AS views, c AS carts, p AS purchases,
+       CASE WHEN v = 0 THEN 0.0 ELSE 100.0 * p / v END AS rate, pooled_rate,
+       CASE WHEN v = 0 THEN 0.0 ELSE 100.0 * p / v END - pooled_rate AS gap
+FROM s, pool
+"""
+
+# Reference SQL (DuckDB): peer set of the lowest-ranked top brand.
+BRAND_PEERS_SQL = f"""
+WITH r AS ({BRAND_RANKING_SQL}),
+ch AS (SELECT brand AS chosen, rank AS crank FROM r ORDER BY rank DESC LIMIT 1)
+SELECT brand, purchase_sessions, rank, brand = chosen AS is_selected
+FROM r, ch
+WHERE CASE WHEN crank <= 6 THEN rank <= 6 ELSE rank <= 5 OR brand = chosen END
+"""
+
+# Reference SQL (DuckDB): stage rows of the three top-ranked brands.
+BRAND_STAGE_COMPARE_SQL = f"""
+WITH r AS ({BRAND_RANKING_SQL}),
+m AS ({FUNNEL_STATS_MART_SQL})
+SELECT brand, event_type, session_count, user_count FROM m
+WHERE dimension = 'brand' AND brand IN (SELECT brand FROM r WHERE rank <= 3)
+"""

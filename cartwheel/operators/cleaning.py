@@ -131,6 +131,12 @@ def cleaning_summary(raw: DataFrame, max_events: int = DEFAULT_MAX_EVENTS) -> Da
     )
 
 
+# DuckDB expression of the strict event time parse, over a column named event_time.
+EVENT_TIME_SQL = (
+    r"CASE WHEN regexp_full_match(event_time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} UTC') "
+    r"THEN try_strptime(left(event_time, 19), '%Y-%m-%d %H:%M:%S') END"
+)
+
 # Reference SQL (DuckDB) for the default detail over a raw table named shop_events; used by the
 # tests to check `build_detail` independently of Spark.
 DETAIL_SQL = r"""

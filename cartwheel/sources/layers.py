@@ -23,6 +23,20 @@ from cartwheel.schemas import DETAIL_SCHEMA, MART_SCHEMAS
 from cartwheel.session import dynamic_overwrite
 
 
+# Serving CSV: a header, NULL as an empty field, an empty string quoted, ISO dates, UTC
+# times, and values kept exactly (no trimming of leading or trailing spaces).
+SERVING_CSV_OPTIONS = {
+    "header": True,
+    "nullValue": "",
+    "emptyValue": '""',
+    "dateFormat": "yyyy-MM-dd",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss",
+    "timeZone": "UTC",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -93,27 +107,20 @@ def export_csv(
     if path_exists(spark, path) and not force:
         return "skipped_exists"
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).option("nullValue", "").option(
-        "emptyValue", '""'
-    ).option("dateFormat", "yyyy-MM-dd").csv(path)
+    out.write.mode("overwrite").options(**SERVING_CSV_OPTIONS).csv(path)
     return "written"
 
 
 def read_serving(spark: SparkSession, path: str, mart: str | T.StructType) -> DataFrame:
     """Read an exported mart with its schema. An empty field is NULL, a value that does not
     parse (such as a bad date) is NULL instead of an error, and a missing folder gives an empty
-    table with the same columns."""
+    table with the same columns. An exported empty string also reads back as NULL: the serving
+    format has a single empty marker."""
     schema = MART_SCHEMAS[mart] if isinstance(mart, str) else mart
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("mode", "PERMISSIVE")
-        .option("dateFormat", "yyyy-MM-dd")
-        .option("nullValue", "")
-        .csv(path)
-    )
+    opts = {k: v for k, v in SERVING_CSV_OPTIONS.items() if k != "emptyValue"}
+    return spark.read.schema(schema).options(**opts).option("mode", "PERMISSIVE").csv(path)
 
 
 def write_report(df: DataFrame, path: str, fmt: str = "csv") -> None:
@@ -132,7 +139,8 @@ def write_marker(spark: SparkSession, path: str, payload: dict) -> None:
     fs, jpath = _hadoop_fs(spark, path)
     out = fs.create(jpath, True)
     try:
-        body = dict(payload, written_at=_dt.datetime.now(_dt.timezone.utc).isoformat())
+        now = _dt.datetime.now(_dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
+        body = dict(payload, written_at=now)
         out.write(bytearray(json.dumps(body).encode("utf-8")))
     finally:
         out.close()

@@ -36,3 +36,10 @@ def extract_month(raw: DataFrame, month: str) -> DataFrame:
 def month_row_counts(raw: DataFrame, key: str = "dt_month") -> DataFrame:
     """Rows per partition value (duplicates included): `key`, rows."""
     return raw.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def file_line_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of each file under `path` (header included), plus a total row with file NULL:
+    file, lines. Files are read in parallel splits; only per-file counts are combined."""
+    lines = spark.read.text(path).select(F.col("_metadata.file_name").alias("file"))
+    return lines.rollup("file").agg(F.count(F.lit(1)).alias("lines"))

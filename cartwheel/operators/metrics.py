@@ -29,7 +29,10 @@ from cartwheel.functions.columns import (
 )
 from cartwheel.functions.quantiles import exact_quantiles
 from cartwheel.operators.cleaning import DETAIL_SQL
+from cartwheel.operators.funnel import FUNNEL_STATS_MART_SQL
 from cartwheel.operators.profiling import approx_distinct
+from cartwheel.operators.retention import RETENTION_MART_SQL
+from cartwheel.operators.rfm import RFM_SEGMENTS8_SQL
 from cartwheel.schemas import STAGES
 
 BASES = {"user": "user_id", "session": "user_session"}
@@ -475,3 +478,16 @@ UNION ALL SELECT 'missing_days', (SELECT count(*) FROM days WHERE dt NOT IN (SEL
 )
 SELECT "check", violations, violations = 0 AS passed FROM c
 """
+
+# Reference SQL (DuckDB): serving row keys of the RFM, funnel and retention marts.
+SERVING_KEYS_SQL = f"""
+SELECT 'rfm' AS mart, substr(md5(CAST(user_id AS VARCHAR)), 1, 4) || '_' || CAST(user_id AS VARCHAR) AS rowkey
+FROM ({RFM_SEGMENTS8_SQL})
+UNION ALL
+SELECT 'funnel', concat_ws('#', coalesce(dimension, ''), coalesce(strftime(dt, '%Y-%m-%d'), ''),
+                           coalesce(event_type, ''), coalesce(brand, ''))
+FROM ({FUNNEL_STATS_MART_SQL})
+UNION ALL
+SELECT 'retention', strftime(cohort_date, '%Y-%m-%d') || '#' || printf('%03d', period)
+FROM ({RETENTION_MART_SQL})
+"""

@@ -50,9 +50,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def write_partitioned(df: DataFrame, path: str, key: str = "dt", mode: str = "overwrite") -> None:
-    """Write Parquet partitioned by `key`, rebalanced on it first (see module notes)."""
-    df.hint("rebalance", key).write.mode(mode).partitionBy(key).parquet(path)
+def write_partitioned(
+    df: DataFrame, path: str, key: str | list[str] = "dt", mode: str = "overwrite", only_present: bool = False
+) -> None:
+    """Write Parquet partitioned by `key`, rebalanced on it first (see module notes). With
+    only_present, an overwrite replaces only the partitions present in `df`.
+
+    The partial overwrite is a writer option, so it holds whichever session runs the write
+    (a streaming micro-batch runs in its own copy of the session)."""
+    keys = [key] if isinstance(key, str) else list(key)
+    writer = df.hint("rebalance", *keys).write.mode(mode).partitionBy(*keys)
+    if only_present:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
 
 
 def write_detail(detail: DataFrame, path: str) -> None:
@@ -62,9 +72,7 @@ def write_detail(detail: DataFrame, path: str) -> None:
 
 def overwrite_days(detail: DataFrame, path: str, key: str = "dt") -> None:
     """Replace only the `key` partitions present in `detail`; all other partitions stay."""
-    spark = detail.sparkSession
-    with dynamic_overwrite(spark):
-        write_partitioned(detail, path, key, "overwrite")
+    write_partitioned(detail, path, key, "overwrite", only_present=True)
 
 
 def read_detail(spark: SparkSession, path: str) -> DataFrame:

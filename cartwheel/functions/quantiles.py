@@ -8,8 +8,10 @@ which does not survive a large table. `exact_quantiles` instead works on distinc
 
 1. count each distinct value (map-side combined, so hot values cost nothing extra);
 2. cut the distinct values into balanced ranges with an approximate quantile sketch;
-3. total each range (a few hundred rows per group), and prefix-sum those totals;
-4. inside each range, a running sum gives every distinct value its exact cumulative count;
+3. inside each range, a running sum gives every distinct value its cumulative count within
+   the range; the ranges' totals (a few hundred rows per group) are prefix-summed and
+   broadcast back as offsets;
+4. offset plus running sum is each distinct value's exact cumulative count;
 5. the answer is the smallest value whose cumulative count reaches p * n, compared exactly in
    decimal arithmetic.
 
@@ -25,7 +27,8 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.columns import col_of, valid_number
 
-DEFAULT_RANGES = 256
+MIN_RANGES = 16
+MAX_RANGES = 64
 SKETCH_ACCURACY = 10000
 
 
@@ -33,17 +36,46 @@ def _p_literal(p: float) -> Column:
     return F.lit(Decimal(repr(float(p))))
 
 
+def count_below(x: Column, bounds: Column, n: int) -> Column:
+    """Number of the n ascending values of the array `bounds` that are < x, as a binary search
+    written out as nested CASE WHEN: about log2(n) comparisons per row, all inside generated
+    code (a higher-order array function would be interpreted row by row)."""
+
+    def node(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(F.element_at(bounds, mid + 1) < x, node(mid + 1, hi)).otherwise(node(lo, mid))
+
+    return node(0, n)
+
+
+def default_ranges(spark) -> int:
+    """Ranges per group: the shuffle parallelism, kept between 16 and 64. More ranges keep
+    more tasks busy; past 64 the range lookup grows too large for generated code, and 64
+    ranges already leave each window a small share of the distinct values."""
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return min(MAX_RANGES, max(MIN_RANGES, parts))
+
+
 def exact_quantiles(
     df: DataFrame,
     value: Column | str,
     probs: dict[str, float],
     by: list[str] | tuple[str, ...] = (),
-    ranges: int = DEFAULT_RANGES,
+    ranges: int | None = None,
+    few_groups: bool = False,
 ) -> DataFrame:
     """One row per group of `by` (one row overall when `by` is empty, NULLs on empty input)
     with `n`, the number of valid values, and one column per entry of `probs` holding that
-    discrete quantile. NULL and NaN values are ignored."""
+    discrete quantile. NULL and NaN values are ignored.
+
+    few_groups says that `by` has a handful of values (such as metric names), so the per-group
+    range bounds and offsets may be broadcast; without it they are joined normally."""
     by = list(by)
+    spark = df.sparkSession
+    ranges = ranges or default_ranges(spark)
+    small = few_groups or not by
     x = col_of(value)
     vals = df.select(*by, x.alias("_x")).where(valid_number("_x"))
     counted = vals.groupBy(*by, "_x").agg(F.count(F.lit(1)).alias("_c"))
@@ -54,24 +86,25 @@ def exact_quantiles(
         F.sum("_c").alias("n"),
     )
     if by:
-        ranged = counted.join(bounds, by)
+        ranged = counted.join(F.broadcast(bounds) if small else bounds, by)
     else:
         ranged = counted.crossJoin(F.broadcast(bounds))
     ranged = ranged.withColumn(
-        "_range", F.size(F.filter("_bounds", lambda b: b < F.col("_x")))
+        "_range", count_below(F.col("_x"), F.col("_bounds"), len(cut_probs))
     ).drop("_bounds")
 
+    running = Window.partitionBy(*by, "_range").orderBy("_x").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    within = ranged.withColumn("_in", F.sum("_c").over(running))
+
     range_totals = ranged.groupBy(*by, "_range").agg(F.sum("_c").alias("_rc"))
     before = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = range_totals.select(
         *by, "_range", F.coalesce(F.sum("_rc").over(before), F.lit(0)).alias("_off")
     )
-
-    running = Window.partitionBy(*by, "_range").orderBy("_x").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    cum = ranged.join(offsets, by + ["_range"]).withColumn(
-        "_cum", F.col("_off") + F.sum("_c").over(running)
+    cum = within.join(F.broadcast(offsets) if small else offsets, by + ["_range"]).withColumn(
+        "_cum", F.col("_off") + F.col("_in")
     )
     picks = [
         F.min(F.when(F.col("_cum") >= _p_literal(p) * F.col("n"), F.col("_x"))).alias(name)
@@ -80,7 +113,7 @@ def exact_quantiles(
     result = cum.groupBy(*by).agg(F.first("n").alias("n"), *picks)
     if by:
         return result
-    one = df.sparkSession.range(1).select(F.lit(1).alias("_one"))
+    one = spark.range(1).select(F.lit(1).alias("_one"))
     return one.join(result.withColumn("_one", F.lit(1)), "_one", "left").drop("_one")
 
 

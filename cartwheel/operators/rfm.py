@@ -74,19 +74,22 @@ def complete_rows(rfm: DataFrame) -> DataFrame:
 
 
 def _cuts(rfm: DataFrame, exact: bool, accuracy: int) -> DataFrame:
-    """One row with an array of distinct cut points per metric: cuts_recency, ..."""
-    frames = []
-    for m in METRICS:
-        if exact:
-            q = exact_quantiles(rfm, m, QUINTILES)
-        else:
-            q = approx_quantiles(rfm, m, QUINTILES, accuracy=accuracy)
-        arr = F.array_distinct(F.filter(F.array(*[F.col(k) for k in QUINTILES]), lambda c: c.isNotNull()))
-        frames.append(q.select(arr.alias(f"cuts_{m}")))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.crossJoin(f)
-    return out
+    """One row with the distinct cut points of each metric: cuts_recency, cuts_frequency,
+    cuts_monetary. The three metrics are stacked and cut in one pass, grouped by metric."""
+    long = rfm.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("x")) for m in METRICS])
+        ).alias("r")
+    ).select("r.*")
+    if exact:
+        q = exact_quantiles(long, "x", QUINTILES, by=["metric"], few_groups=True)
+    else:
+        q = approx_quantiles(long, "x", QUINTILES, by=["metric"], accuracy=accuracy)
+    arr = F.array_distinct(F.filter(F.array(*[F.col(k) for k in QUINTILES]), lambda c: c.isNotNull()))
+    per_metric = q.select("metric", arr.alias("cuts"))
+    wide = per_metric.groupBy().pivot("metric", METRICS).agg(F.first("cuts"))
+    empty = F.array().cast("array<double>")
+    return wide.select(*[F.coalesce(F.col(m), empty).alias(f"cuts_{m}") for m in METRICS])
 
 
 def _bucket(x: Column, cuts: Column) -> Column:

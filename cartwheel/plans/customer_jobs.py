@@ -139,3 +139,11 @@ def buyer_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
 def search_users(spark: SparkSession, source_dir: str) -> DataFrame:
     """Champions and Loyal buyers whose id ends in 7, top 1000 by purchase value."""
     return rfm.search_users(rfm_segments8_table(spark, source_dir), "7$", ["Champions", "Loyal"], 1000)
+
+
+def reconcile_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cross-check the funnel, retention and RFM marts of a source folder."""
+    from cartwheel.operators.verification import reconcile_marts as reconcile
+    from cartwheel.plans.funnel_jobs import funnel_mart
+
+    return reconcile(funnel_mart(spark, source_dir), retention_mart(spark, source_dir), rfm_metrics(spark, source_dir))

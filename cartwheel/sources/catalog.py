@@ -71,3 +71,20 @@ def replace_table(df: DataFrame, table: str) -> None:
     spark = df.sparkSession
     cols = spark.table(table).columns
     df.select(*cols).write.insertInto(table, overwrite=True)
+
+
+def read_table(spark: SparkSession, name: str, months: list[str] | None = None) -> DataFrame:
+    """A catalog table, optionally only some `dt_month` partitions (the filter prunes
+    partitions before any file is listed)."""
+    from pyspark.sql import functions as F
+
+    df = spark.table(name)
+    if months is not None:
+        df = df.where(F.col("dt_month").isin(list(months)))
+    return df
+
+
+def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
+    """Overwrite a database table with a mart through JDBC. Writes run in parallel, one
+    connection per partition; coalesce first to limit connections to the database."""
+    df.write.jdbc(url, table, mode="overwrite", properties=properties or {})

@@ -33,3 +33,11 @@ CASES = [
 def test_matches_reference_sql(spark, data_root, folder, job, sql):
     source = f"{data_root}/{folder}"
     assert_same_rows(job(spark, source), oracle_rows(source, sql))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_reconcile_marts(spark, data_root, folder):
+    from cartwheel.operators.verification import RECONCILE_MARTS_SQL
+
+    source = f"{data_root}/{folder}"
+    assert_same_rows(cj.reconcile_marts(spark, source), oracle_rows(source, RECONCILE_MARTS_SQL))

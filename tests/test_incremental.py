@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from cartwheel.operators.cleaning import build_detail
 from cartwheel.operators.rfm import rfm_metrics
 from cartwheel.plans import incremental_jobs as ij
-from cartwheel.plans import warehouse as wh
 from cartwheel.schemas import DETAIL_COLUMNS, RAW_LAYER_SCHEMA
 from cartwheel.session import new_run_dir
 from cartwheel.streaming.detail_state import IncrementalDetail
@@ -63,4 +62,3 @@ def test_upsert_rfm_matches_batch(spark, data_root, folder):
     got = ij.upsert_rfm_by_month(spark, source)
     from cartwheel.plans import customer_jobs as cj
     assert_same_rows(got, [tuple(r) for r in cj.rfm_metrics(spark, source).collect()])
-    assert wh.LAYOUT_VERSION

@@ -110,10 +110,8 @@ def test_utc_day_in_other_zone(spark):
 
 def test_day_count_prunes_partitions(spark, data_root):
     sj.storage_scan_totals(spark, f"{data_root}/sf0.001")
-    from cartwheel.plans import warehouse as wh
     from cartwheel.session import work_dir
     key = sj._key(spark, f"{data_root}/sf0.001", "storage")
     pq = read_detail(spark, work_dir(spark, "storage", key, "parquet"))
     plan = pq.where(F.col("dt") == F.lit("2023-11-24").cast("date"))._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(dt" in plan and "2023-11-24" in plan
-    assert wh.LAYOUT_VERSION

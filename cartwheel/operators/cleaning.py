@@ -10,11 +10,14 @@ loading paths of the warehouse clean differently:
   parsed time;
 * the warehouse job (`warehouse_detail`): bots removed, copies kept, a NULL price flagged NULL.
 
-Plan shape of `build_detail` at scale: one shuffle on all nine columns removes copies (partial
-aggregation collapses copies before the shuffle); the per-session counts are a partial
-aggregate over that result; the bot list is joined back with a left anti join. Adaptive
-execution turns that join into a broadcast when the measured bot list is small, and splits a
-skewed session otherwise, so no task needs to hold a hot session.
+Plan shape of `build_detail` at scale: the bot list comes from one shuffle on all nine columns
+(copies removed; partial aggregation collapses copies before the shuffle) followed by a partial
+aggregate per session, so even a session holding a third of all rows is counted across every
+task. The bot list is then removed with a left anti join, which Spark applies before the
+copy-removal aggregation of the kept rows; adaptive execution makes it a broadcast join when
+the measured bot list is small, and splits a skewed session otherwise. The raw rows are thus
+shuffled twice, each time on a key that spreads them evenly, rather than once on the session,
+which would send a hot session to a single task.
 """
 
 from __future__ import annotations

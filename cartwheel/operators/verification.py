@@ -1,4 +1,4 @@
-"""Cross-checks of the marts after a run: previews for a reviewer and reconciliation checks.
+"""Cross-checks of the marts after a run: previews for the analysts and reconciliation checks.
 
 Each check is a one-row aggregate of a mart; the checks are stacked into one small table, so a
 run can fail fast on `passed = false` without collecting any mart.
@@ -15,7 +15,7 @@ from cartwheel.operators.rfm import RFM_METRICS_SQL
 
 
 def mart_previews(m: DataFrame, r: DataFrame, seg: DataFrame, max_period: int = 7) -> dict[str, DataFrame]:
-    """What a reviewer reads after a run: the global funnel rows, the first 10 retention rows
+    """What an analyst checks after a run: the global funnel rows, the first 10 retention rows
     up to `max_period`, and users per segment."""
     return {
         "funnel_global": m.where(F.col("dimension") == "global").orderBy("event_type"),

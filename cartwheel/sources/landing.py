@@ -2,8 +2,8 @@
 
 A file is landed when its name is a known monthly name and the raw layer does not already hold
 that month with (nearly) the same size. The decision is a join of two listings, so it works
-for any number of files; the copies are then made by the cluster's file system, one file at a
-time, and each landing is recorded in the manifest only after its data is in place. A retry
+for any number of files; each copy is then a Spark job, one file at a time, and each landing is
+recorded in the manifest only after its data is in place. A retry
 after a stop therefore never lands a file twice: the manifest shows what already landed.
 """
 
@@ -81,7 +81,7 @@ def land_files(
     month held, then add a manifest record. Returns the number of files landed.
 
     The copy is a Spark job (lines in file order, one output file, header kept first), so the
-    data never passes through the driver; only the plan's 'land' rows, at most one per known
+    data never passes through Spark's driver; only the plan's 'land' rows, at most one per known
     month, are collected to drive the loop. The manifest record is written after the data, so a
     stop between the two leaves the month to be landed again, never recorded but missing."""
     count = 0

@@ -108,23 +108,25 @@ def cleaning_summary(raw: DataFrame, max_events: int = DEFAULT_MAX_EVENTS) -> Da
     """One row of what `build_detail` does to `raw`: rows_read, duplicates_removed,
     bot_rows_removed, rows_kept, rows_flagged, unparsed_times.
 
+    One copy-removal aggregation (keeping each row's number of copies), one small aggregation
+    per session, and one pass over the distinct rows marked as bot or kept give every figure.
     rows_read = duplicates_removed + bot_rows_removed + rows_kept always holds."""
     copies = raw.groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    read = copies.agg(
-        F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("rows_read"),
-        F.count(F.lit(1)).alias("_distinct"),
-    )
     bots = (
         bot_sessions(copies.where(F.col("user_session").isNotNull()), max_events)
-        .agg(F.coalesce(F.sum("event_cnt"), F.lit(0)).cast("long").alias("bot_rows_removed"))
+        .select("user_session", F.lit(True).alias("_bot"))
     )
-    detail = build_detail(copies.drop("_copies"), dedup=False, max_events=max_events)
-    kept = detail.agg(
-        F.count(F.lit(1)).alias("rows_kept"),
-        F.count_if(F.col("price_is_illegal") == 1).alias("rows_flagged"),
-        F.count_if(F.col("event_time").isNull()).alias("unparsed_times"),
+    marked = copies.join(bots, "user_session", "left")
+    kept = F.col("_bot").isNull()
+    totals = marked.agg(
+        F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("rows_read"),
+        F.count(F.lit(1)).alias("_distinct"),
+        F.count_if(~kept).alias("bot_rows_removed"),
+        F.count_if(kept).alias("rows_kept"),
+        F.count_if(kept & (illegal_price_flag("price") == 1)).alias("rows_flagged"),
+        F.count_if(kept & parse_event_time("event_time").isNull()).alias("unparsed_times"),
     )
-    return read.crossJoin(bots).crossJoin(kept).select(
+    return totals.select(
         "rows_read",
         (F.col("rows_read") - F.col("_distinct")).alias("duplicates_removed"),
         "bot_rows_removed",

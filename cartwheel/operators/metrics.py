@@ -23,12 +23,14 @@ from pyspark.sql import functions as F
 from cartwheel.functions.columns import (
     iso_week_label,
     money_sum,
+    parse_event_time,
     safe_ratio,
+    utc_day,
     utc_hour,
     valid_number,
 )
 from cartwheel.functions.quantiles import exact_quantiles
-from cartwheel.operators.cleaning import DETAIL_SQL
+from cartwheel.operators.cleaning import DETAIL_SQL, EVENT_TIME_SQL
 from cartwheel.operators.funnel import FUNNEL_STATS_MART_SQL
 from cartwheel.operators.profiling import approx_distinct
 from cartwheel.operators.retention import RETENTION_MART_SQL
@@ -130,19 +132,57 @@ def daily_kpis(d: DataFrame, approx: bool = False) -> DataFrame:
     )
 
 
-def brand_sales_share(d: DataFrame) -> DataFrame:
-    """Per brand as stored (NULL one group), over purchase rows: gmv = valid prices summed and
-    rounded to cents, share = the brand's unrounded sum over the total (NULL when it is 0)."""
+def brand_sales_share(d: DataFrame, key: str = "brand") -> DataFrame:
+    """Per value of `key` (brand by default; NULL one group), over purchase rows: gmv = valid
+    prices summed and rounded to cents, share = the value's unrounded sum over the total (NULL
+    when it is 0)."""
     buys = d.where(_is("purchase"))
-    per_brand = buys.groupBy("brand").agg(money_sum("price").alias("_sum"))
+    per_brand = buys.groupBy(key).agg(money_sum("price").alias("_sum"))
     total = buys.agg(money_sum("price").alias("_total"))
     return per_brand.crossJoin(F.broadcast(total)).select(
-        "brand",
+        key,
         F.round("_sum", 2).cast("double").alias("gmv"),
         F.try_divide(F.col("_sum"), F.when(F.col("_total") != 0, F.col("_total"))).cast("double").alias("share"),
     )
 
 
+def monthly_file_quality(raw: DataFrame) -> DataFrame:
+    """Per raw month file (dt_month): rows, distinct_rows (equal in all nine event columns),
+    duplicate_rows, unparsed_times, late_rows (parsed times from an earlier month than the
+    file), ahead_rows (from a later month) and null_sessions. One pass to count rows per
+    distinct row within each file, then one small aggregate."""
+    from cartwheel.schemas import EVENT_COLUMNS
+
+    copies = raw.groupBy("dt_month", *EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    ts = parse_event_time("event_time")
+    month = F.date_format(utc_day(ts), "yyyy-MM")
+    return copies.groupBy("dt_month").agg(
+        F.sum("_n").cast("long").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        (F.sum("_n") - F.count(F.lit(1))).cast("long").alias("duplicate_rows"),
+        F.sum(F.when(ts.isNull(), F.col("_n")).otherwise(0)).cast("long").alias("unparsed_times"),
+        F.sum(F.when(month < F.col("dt_month"), F.col("_n")).otherwise(0)).cast("long").alias("late_rows"),
+        F.sum(F.when(month > F.col("dt_month"), F.col("_n")).otherwise(0)).cast("long").alias("ahead_rows"),
+        F.sum(F.when(F.col("user_session").isNull(), F.col("_n")).otherwise(0)).cast("long").alias("null_sessions"),
+    )
+
+
+def brand_tier_kpis(d: DataFrame, directory: DataFrame) -> DataFrame:
+    """Per brand tier of the brand directory (NULL for brands it does not list or rates):
+    brands seen, event rows, purchase rows, distinct buyers and purchase value in cents. The
+    directory is attached by `enrich_with_dimension`, so events are not shuffled for it."""
+    enriched = enrich_with_dimension(
+        d.select("brand", "event_type", "user_id", "price"), directory.select("brand", "tier"), "brand"
+    )
+    return enriched.groupBy("tier").agg(
+        F.countDistinct("brand").alias("brands"),
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(_is("purchase")).alias("purchases"),
+        F.countDistinct(F.when(_is("purchase"), F.col("user_id"))).alias("buyers"),
+        _purchase_value().cast("double").alias("gmv"),
+    )
+
+
 def user_daily_stats(d: DataFrame) -> DataFrame:
     """Per (dt, user_id), both present: views, carts, purchases, events, sessions (distinct),
     gmv (purchase value in cents, 0 without purchases)."""
@@ -491,3 +531,42 @@ UNION ALL
 SELECT 'retention', strftime(cohort_date, '%Y-%m-%d') || '#' || printf('%03d', period)
 FROM ({RETENTION_MART_SQL})
 """
+
+# Reference SQL (DuckDB): each category path's purchase value and share.
+CATEGORY_SALES_SHARE_SQL = f"""
+WITH d AS ({DETAIL_SQL}),
+p AS (SELECT category_code, CASE WHEN NOT isnan(price) THEN CAST(price AS DECIMAL(20, 2)) END AS v
+      FROM d WHERE event_type = 'purchase'),
+t AS (SELECT sum(v) AS total FROM p)
+SELECT category_code, CAST(round(sum(v), 2) AS DOUBLE) AS gmv,
+       CAST(sum(v) AS DOUBLE) / nullif(CAST(any_value(total) AS DOUBLE), 0) AS share
+FROM p, t GROUP BY category_code
+"""
+
+# Reference SQL (DuckDB): quality figures of each raw month file.
+MONTHLY_FILE_QUALITY_SQL = f"""
+WITH c AS (
+    SELECT dt_month, event_time, event_type, product_id, category_id, category_code, brand, price, user_id,
+           user_session, count(*) AS n
+    FROM shop_events GROUP BY ALL
+),
+p AS (SELECT *, strftime(CAST(({EVENT_TIME_SQL}) AS DATE), '%Y-%m') AS m, ({EVENT_TIME_SQL}) IS NULL AS bad FROM c)
+SELECT dt_month, sum(n)::BIGINT AS rows, count(*)::BIGINT AS distinct_rows,
+       (sum(n) - count(*))::BIGINT AS duplicate_rows,
+       coalesce(sum(n) FILTER (WHERE bad), 0)::BIGINT AS unparsed_times,
+       coalesce(sum(n) FILTER (WHERE m < dt_month), 0)::BIGINT AS late_rows,
+       coalesce(sum(n) FILTER (WHERE m > dt_month), 0)::BIGINT AS ahead_rows,
+       coalesce(sum(n) FILTER (WHERE user_session IS NULL), 0)::BIGINT AS null_sessions
+FROM p GROUP BY dt_month
+"""
+
+# Reference SQL (DuckDB): purchase figures per brand tier of the directory.
+BRAND_TIER_KPIS_SQL = f"""
+WITH d AS ({DETAIL_SQL})
+SELECT b.tier, count(DISTINCT d.brand)::BIGINT AS brands, count(*)::BIGINT AS events,
+       count(*) FILTER (WHERE event_type = 'purchase')::BIGINT AS purchases,
+       count(DISTINCT user_id) FILTER (WHERE event_type = 'purchase')::BIGINT AS buyers,
+       {_GMV_SQL} AS gmv
+FROM d LEFT JOIN brand_directory b ON d.brand = b.brand
+GROUP BY b.tier
+"""

@@ -83,3 +83,21 @@ def detail_quality_gates(spark: SparkSession, source_dir: str) -> DataFrame:
 def metric_quality_gates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Checks on the daily metrics before publishing."""
     return mt.metric_quality_gates(daily_kpis(spark, source_dir), RANGE_START, RANGE_END)
+
+
+def category_sales_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each category path's purchase value and share of the total."""
+    d = wh.detail(spark, source_dir).select("event_type", "category_code", "price")
+    return mt.brand_sales_share(d, "category_code")
+
+
+def monthly_file_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality figures of each raw month file: copies, unparsable, late and ahead times, and
+    rows without a session."""
+    return mt.monthly_file_quality(wh.shop_events(spark, source_dir))
+
+
+def brand_tier_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Purchase figures per brand tier of the brand directory."""
+    directory = wh.read_input(spark, source_dir, "brand_directory")
+    return mt.brand_tier_kpis(wh.detail(spark, source_dir), directory)

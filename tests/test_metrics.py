@@ -23,6 +23,9 @@ CASES = [
     (mj.enrich_brand_directory, mt.ENRICH_BRAND_DIRECTORY_SQL),
     (mj.detail_quality_gates, mt.DETAIL_QUALITY_GATES_SQL),
     (mj.metric_quality_gates, mt.METRIC_QUALITY_GATES_SQL),
+    (mj.category_sales_share, mt.CATEGORY_SALES_SHARE_SQL),
+    (mj.monthly_file_quality, mt.MONTHLY_FILE_QUALITY_SQL),
+    (mj.brand_tier_kpis, mt.BRAND_TIER_KPIS_SQL),
 ]
 
 

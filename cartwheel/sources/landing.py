@@ -80,15 +80,18 @@ def land_files(
     """Copy every 'land' file of the plan into <raw_dir>/dt_month=<month>, replacing what that
     month held, then add a manifest record. Returns the number of files landed.
 
-    The copy is a Spark job (lines in file order, one output file, header kept first), so the
-    data never passes through Spark's driver; only the plan's 'land' rows, at most one per known
-    month, are collected to drive the loop. The manifest record is written after the data, so a
-    stop between the two leaves the month to be landed again, never recorded but missing."""
+    The copy is a Spark job over the file's splits: rows are read as text fields under the
+    file's header and written back as headered CSV, one file per task, so a large monthly file
+    is copied in parallel and no value is reinterpreted. The data never passes through Spark's
+    driver; only the plan's 'land' rows, at most one per known month, are collected to drive
+    the loop. The manifest record is written after the data, so a stop between the two leaves
+    the month to be landed again, never recorded but missing."""
     count = 0
     for row in plan.where(F.col("action") == "land").select("file_name", "dt_month", "file_size").collect():
         src = f"{inbox_dir.rstrip('/')}/{row.file_name}"
         month_dir = f"{raw_dir.rstrip('/')}/dt_month={row.dt_month}"
-        spark.read.text(src).coalesce(1).write.mode("overwrite").text(month_dir)
+        text_csv = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+        spark.read.options(**text_csv).csv(src).write.mode("overwrite").options(**text_csv).csv(month_dir)
         write_marker(
             spark,
             f"{manifest_dir.rstrip('/')}/{row.dt_month}-{row.file_size}.json",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cartwheel.schemas import EVENT_COLUMNS, RAW_EVENT_SCHEMA
 from cartwheel.session import new_run_dir
 from cartwheel.sources import catalog, landing
-from cartwheel.sources.layers import SERVING_CSV_OPTIONS, write_marker
+from cartwheel.sources.layers import SERVING_CSV_OPTIONS, _hadoop_fs, write_marker
 from cartwheel.sources.raw import file_line_counts, read_raw_csv
 
 # Made-up raw events, including an empty brand, a NULL session and an unparsable time.
@@ -26,6 +26,16 @@ def _write_csv(spark, rows, path):
     ).csv(path)
 
 
+def _write_single_csv(spark, rows, scratch, target):
+    """Write rows as one headered CSV file at `target` (through a scratch folder)."""
+    _write_csv(spark, rows, scratch)
+    fs, folder = _hadoop_fs(spark, scratch)
+    part = [st.getPath() for st in fs.listStatus(folder) if st.getPath().getName().startswith("part-")][0]
+    _, dst = _hadoop_fs(spark, target)
+    fs.mkdirs(dst.getParent())
+    fs.rename(part, dst)
+
+
 def test_raw_csv_round_trip(spark):
     path = new_run_dir(spark, "raw_csv_test")
     _write_csv(spark, ROWS, f"{path}/dt_month=2019-10")
@@ -49,8 +59,9 @@ def test_landing_plan_and_idempotent_landing(spark):
     run = new_run_dir(spark, "landing_test")
     inbox_dir, raw_dir, manifest_dir = f"{run}/inbox", f"{run}/raw", f"{run}/manifest"
     known = {"2019-Oct.csv": "2019-10"}
-    for name in ["2019-Oct.csv", "notes.csv", "README.md"]:
-        # Made-up incoming files: one monthly export and two files that are not data.
+    # Made-up incoming files: one monthly export and two files that are not data.
+    _write_single_csv(spark, ROWS, f"{run}/export", f"{inbox_dir}/2019-Oct.csv")
+    for name in ["notes.csv", "README.md"]:
         write_marker(spark, f"{inbox_dir}/{name}", {"file": name})
     listing = landing.list_files(spark, inbox_dir)
     assert sorted(r.file_name for r in listing.collect()) == ["2019-Oct.csv", "README.md", "notes.csv"]
@@ -62,8 +73,9 @@ def test_landing_plan_and_idempotent_landing(spark):
     again = landing.landing_plan(listing, landing.read_manifest(spark, manifest_dir), known)
     assert {r.action for r in again.collect()} == {"skip_landed", "skip_unknown"}
     assert landing.land_files(spark, again, inbox_dir, raw_dir, manifest_dir) == 0
-    landed = spark.read.text(raw_dir)
+    landed = read_raw_csv(spark, raw_dir)
     assert {r.dt_month for r in landed.select("dt_month").distinct().collect()} == {"2019-10"}
+    assert landed.count() == len(ROWS)
 
 
 def test_size_rule_for_landed_months(spark):

@@ -1,4 +1,5 @@
-"""Dashboard reports over the funnel mart against the DuckDB reference SQL, and hand cases."""
+"""Dashboard reports over the funnel mart against the DuckDB reference SQL, and hand cases
+built from rows made up for the tests."""
 
 from __future__ import annotations
 

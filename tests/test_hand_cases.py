@@ -1,4 +1,6 @@
-"""Small hand-worked cases, properties against brute force, empty inputs and plan checks."""
+"""Small hand-worked cases, properties against brute force, empty inputs and plan checks.
+
+All rows built here are made up for the tests."""
 
 from __future__ import annotations
 

@@ -14,12 +14,10 @@ Plan shape of `build_detail` at scale: one shuffle on all nine columns removes c
 aggregation collapses copies before the shuffle, and full rows spread evenly over tasks). The
 per-session counts are a partial aggregate over those distinct rows, so even a session holding
 a third of all rows is counted across every task, and only one row per session moves. The bot
-list is joined back to the distinct rows with a left join and a NULL test; adaptive execution
-makes that join a broadcast when the measured bot list is small, and splits a skewed session
-otherwise. The copy removal is planned once for the counts and once for the kept rows (Spark
-does not share the two shuffles), so raw rows are shuffled twice, each time on full rows that
-spread evenly; a single shuffle on the session would move fewer bytes but would send a hot
-session to one task.
+list is joined back to the same distinct rows with a left join and a NULL test, and Spark
+reuses the copy-removal shuffle for both sides, so raw rows are shuffled once. Adaptive
+execution makes the join a broadcast when the measured bot list is small, and splits a skewed
+session otherwise. A single shuffle on the session alone would send a hot session to one task.
 """
 
 from __future__ import annotations
@@ -55,10 +53,15 @@ def drop_bot_sessions(df: DataFrame, max_events: int = DEFAULT_MAX_EVENTS) -> Da
 
     The bot list is matched with a left join and a NULL test rather than an anti join: Spark
     moves an anti join below a copy-removal aggregation of `df`, where it then probes every raw
-    row; as a left join it probes only the distinct rows (measured 30% faster)."""
-    # A NULL session never equals a join key, so the NULL group needs no filter here.
-    bots = bot_sessions(df, max_events).select("user_session", F.lit(True).alias("_bot"))
-    return df.join(bots, "user_session", "left").where(F.col("_bot").isNull()).select(*df.columns)
+    row and the aggregation is planned twice; as a left join on a key derived from the count,
+    the counts and the kept rows share one plan of `df`."""
+    # The join key is derived from the count, so the NULL test Spark infers for it stays above
+    # the count: the distinct rows feeding the count and the kept rows are then the same plan,
+    # and one shuffle serves both. A NULL session never matches, so it is never a bot.
+    key = F.when(F.col("event_cnt") > max_events, F.col("user_session"))
+    bots = session_event_counts(df).select(key.alias("_bot_session"), F.lit(True).alias("_bot"))
+    kept = df.join(bots, df["user_session"] == bots["_bot_session"], "left").where(F.col("_bot").isNull())
+    return kept.select(*df.columns)
 
 
 def parse_times(df: DataFrame, keep_text: bool = False) -> DataFrame:

@@ -115,25 +115,23 @@ def cleaning_summary(raw: DataFrame, max_events: int = DEFAULT_MAX_EVENTS) -> Da
     """One row of what `build_detail` does to `raw`: rows_read, duplicates_removed,
     bot_rows_removed, rows_kept, rows_flagged, unparsed_times.
 
-    One copy-removal aggregation (keeping each row's number of copies), one small aggregation
-    per session, and one pass over the distinct rows marked as bot or kept give every figure.
+    The row count is a scan without a shuffle; the distinct rows are computed once (the same
+    shared shuffle as in `build_detail`), marked as bot or kept, and counted in one pass.
     rows_read = duplicates_removed + bot_rows_removed + rows_kept always holds."""
-    copies = raw.groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    bots = (
-        bot_sessions(copies.where(F.col("user_session").isNotNull()), max_events)
-        .select("user_session", F.lit(True).alias("_bot"))
-    )
-    marked = copies.join(bots, "user_session", "left")
+    distinct = dedup_events(raw)
+    key = F.when(F.col("event_cnt") > max_events, F.col("user_session"))
+    bots = session_event_counts(distinct).select(key.alias("_bot_session"), F.lit(True).alias("_bot"))
+    marked = distinct.join(bots, distinct["user_session"] == bots["_bot_session"], "left")
     kept = F.col("_bot").isNull()
     totals = marked.agg(
-        F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("rows_read"),
         F.count(F.lit(1)).alias("_distinct"),
         F.count_if(~kept).alias("bot_rows_removed"),
         F.count_if(kept).alias("rows_kept"),
         F.count_if(kept & (illegal_price_flag("price") == 1)).alias("rows_flagged"),
         F.count_if(kept & parse_event_time("event_time").isNull()).alias("unparsed_times"),
     )
-    return totals.select(
+    read = raw.agg(F.count(F.lit(1)).alias("rows_read"))
+    return read.crossJoin(totals).select(
         "rows_read",
         (F.col("rows_read") - F.col("_distinct")).alias("duplicates_removed"),
         "bot_rows_removed",

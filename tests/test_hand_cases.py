@@ -144,3 +144,18 @@ def test_plans_prune_and_stay_in_jvm(spark, data_root):
     for marker in ["BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas"]:
         assert marker not in mart_plan
     assert "category_code" not in mart_plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_cleaning_shuffles_raw_rows_once(spark, data_root):
+    from cartwheel.operators.cleaning import build_detail, cleaning_summary
+
+    raw = wh.shop_events(spark, f"{data_root}/sf0.001")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for df in (build_detail(raw), cleaning_summary(raw)):
+            plan = df._jdf.queryExecution().executedPlan().toString()
+            assert "ReusedExchange" in plan
+            shuffles = [ln for ln in plan.split("\n") if "Exchange hashpartitioning(" in ln and "Reused" not in ln]
+            assert len(shuffles) == 2
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")

@@ -9,7 +9,7 @@ which does not survive a large table. `exact_quantiles` instead works on distinc
 1. count each distinct value (map-side combined, so hot values cost nothing extra);
 2. cut the distinct values into balanced ranges with an approximate quantile sketch;
 3. inside each range, a running sum gives every distinct value its cumulative count within
-   the range; the ranges' totals (a few hundred rows per group) are prefix-summed and
+   the range; the ranges' totals (at most 64 rows per group) are prefix-summed and
    broadcast back as offsets;
 4. offset plus running sum is each distinct value's exact cumulative count;
 5. the answer is the smallest value whose cumulative count reaches p * n, compared exactly in

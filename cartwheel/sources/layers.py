@@ -6,8 +6,10 @@ Layout choices, made for large tables:
   write the rows are rebalanced on `dt`: adaptive execution then splits a very large day over
   several tasks and merges small days, so each day gets a few well-sized files instead of one
   file per task per day, and a hot day never lands in one task.
-* A partial reload sets dynamic partition overwrite on the session for the write only, so it
-  replaces exactly the days it holds and leaves all others.
+* A partial reload replaces exactly the days it holds and leaves all others: path writes pass
+  dynamic partition overwrite as a writer option (it then holds in any session, including a
+  streaming micro-batch's copy of it); catalog inserts, which ignore that option, set it on the
+  session for the write only and restore it.
 """
 
 from __future__ import annotations

@@ -159,3 +159,44 @@ def test_cleaning_shuffles_raw_rows_once(spark, data_root):
             assert len(shuffles) == 2
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+def test_mart_previews_and_failed_reconciliation(spark):
+    from cartwheel.operators.verification import mart_previews, reconcile_marts
+
+    # Made-up marts: the global purchase row says 3 buyers, the RFM mart holds 2, and one
+    # period-0 retention row has a rate below 1.
+    m = spark.createDataFrame(
+        [("purchase", 4, 3, "global", None, None), ("view", 9, 5, "global", None, None),
+         ("view", 9, 5, "daily", D(2019, 10, 1), None)],
+        "event_type string, session_count long, user_count long, dimension string, dt date, brand string",
+    )
+    r = spark.createDataFrame(
+        [(D(2019, 10, 1), p, 2, 2, 1.0 if p else 0.5) for p in range(12)],
+        "cohort_date date, period int, retention_count long, cohort_size long, retention_rate double",
+    )
+    f = spark.createDataFrame([(1, 1, 1, 1.0), (2, 1, 1, 2.0)], "user_id long, recency int, frequency long, monetary double")
+    checks = {row.check: (row.expected, row.actual, row.passed) for row in reconcile_marts(m, r, f).collect()}
+    assert checks == {
+        "funnel_buyers_vs_rfm": (3, 2, False),
+        "day0_rate_not_one": (0, 1, False),
+        "funnel_dimensions": (3, 2, False),
+        "empty_marts": (0, 0, True),
+    }
+    seg = f.withColumn("rfm_segment", F.lit("Loyal"))
+    previews = mart_previews(m, r, seg)
+    assert previews["funnel_global"].count() == 2
+    assert previews["retention_head"].count() == 8
+    assert previews["segments"].first()["users"] == 2
+
+
+def test_single_file_export(spark):
+    from cartwheel.session import new_run_dir
+    from cartwheel.sources.layers import export_csv
+
+    path = new_run_dir(spark, "single_export")
+    df = spark.range(50).repartition(5).selectExpr("id AS user_id", "id * 2 AS v")
+    assert export_csv(df, path, single_file=True) == "written"
+    files = [r[0] for r in spark.read.format("binaryFile").load(path).select("path").collect()]
+    assert len([p for p in files if p.endswith(".csv")]) == 1
+    assert spark.read.option("header", True).csv(path).count() == 50

@@ -16,6 +16,7 @@ import os
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -34,7 +35,9 @@ _TO_SPACE = bytes.maketrans(b"\t\n\x0b\x0c\r\x85\xa0", b" " * 7)
 _LETTERS, _NUMERALS = "a-zA-Zªµº\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff", "0-9²³¹¼½¾"
 _PIECES = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTERS}]+|[{_NUMERALS}]|[^{_LETTERS}{_NUMERALS}]+")
 # Words remembered per task, and the longest that is.
-_REMEMBERED, _LONGEST = 400_000, 100
+_REMEMBERED, _LONGEST = 150_000, 100
+# Texts handled at once in a task; bounds its memory.
+_AT_ONCE = 300
 
 
 def word_tokenizer(path: str) -> str:
@@ -54,7 +57,7 @@ class WordSplitter:
     """Cuts a text into special tokens and normalised words."""
 
     def __init__(self, definition: str):
-        self._normalizer = Tokenizer.from_str(definition).normalizer
+        self._definition = definition
         self.special = {t["content"]: t["id"] for t in json.loads(definition)["added_tokens"]}
         self._special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
 
@@ -66,6 +69,10 @@ class WordSplitter:
         except UnicodeEncodeError:
             return self._normalizer.normalize_str(text).split(" ")
 
+    @cached_property
+    def _normalizer(self):
+        return Tokenizer.from_str(json.dumps(json.loads(self._definition) | {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []})).normalizer
+
     def pieces(self, text: str) -> Iterator[tuple[bool, str]]:
         """Parts between special tokens, and those tokens (True)."""
         if self._special is None or "<" not in text:
@@ -75,35 +82,45 @@ class WordSplitter:
             yield k % 2 == 1, part
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, _AT_ONCE) for at in range(0, len(batch), _AT_ONCE))
+
+
 def word_counts(docs: DataFrame, definition: str) -> DataFrame:
-    """How often each normalised word occurs: word, count."""
+    """How often each normalised word occurs: word, count. The empty word counts all words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         splitter, counts = WordSplitter(definition), Counter()
 
         def flush() -> pa.RecordBatch:
-            counts.pop("", None)
+            counts[""] = sum(counts.values()) - counts[""]
             out = pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], names=["word", "count"])
             counts.clear()
             return out
 
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                for special, part in splitter.pieces(text or ""):
-                    if not special:
-                        counts.update(splitter.words(part))
-            if len(counts) > _REMEMBERED:
-                yield flush()
+            for some in _parts(batch):
+                for text in some.column(0).to_pylist():
+                    for special, part in splitter.pieces(text or ""):
+                        if not special:
+                            counts.update(splitter.words(part))
+                if len(counts) > 2 * _REMEMBERED:
+                    yield flush()
         yield flush()
 
     return docs.select("text").mapInArrow(count, "word string, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def frequent_word_lexicon(docs: DataFrame, definition: str, size: int = 50_000) -> bytes:
-    """Compile the corpus' `size` most frequent words with their ids. Only they reach the
-    driver; `size` bounds them, and words beyond it are still encoded exactly."""
-    counts = word_counts(docs, definition).where(F.length("word") <= _LONGEST)
-    top = [r["word"] for r in counts.orderBy(F.desc("count"), "word").limit(size).collect()]
+def frequent_word_lexicon(docs: DataFrame, definition: str, most: int = 200_000) -> bytes:
+    """Compile the words that make up at least one in `most` of the corpus' words, with their
+    ids. There can't be more than `most` such words, and only they reach the driver; all others
+    are still encoded exactly."""
+    counts = word_counts(docs, definition)
+    # The count of all words is the largest; both sides read one shuffle.
+    total = counts.agg(F.max("count").alias("words"))
+    frequent = counts.crossJoin(F.broadcast(total)).where(F.col("count") * most >= F.col("words"))
+    # Tests of the word itself would be pushed below the shuffle, which then couldn't be shared.
+    top = [r["word"] for r in frequent.select("word").collect() if 0 < len(r["word"]) <= _LONGEST]
     ids = WordMerger(definition).merge(top)
     return compile_lexicon((w.encode(), np.frombuffer(i, np.int32)) for w, i in zip(top, ids))
 
@@ -231,7 +248,7 @@ def encode_documents(docs: DataFrame, definition: str, compiled: bytes) -> DataF
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(definition, shared.value)
         for batch in batches:
-            for part in (batch.slice(at, 500) for at in range(0, len(batch), 500)):
+            for part in _parts(batch):
                 ids = encoder.encode(part.column(1).to_pylist())
                 bounds = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
                 values = pa.array(np.frombuffer(b"".join(ids), np.int32))
@@ -244,15 +261,17 @@ def decode_documents(encoded: DataFrame, definition: str) -> DataFrame:
     """(doc_id, ids, text): the tokens of each row's ids joined by a space, special ones too."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Tokenizer.from_str(definition).get_vocab(with_added_tokens=True)
+        parsed = json.loads(definition)
+        vocabulary = parsed["model"]["vocab"] | {t["content"]: t["id"] for t in parsed["added_tokens"]}
         tokens = [""] * (max(vocabulary.values()) + 1)
         for token, i in vocabulary.items():
             tokens[i] = token
         for batch in batches:
-            ids = batch.column(1)
-            flat, bounds = ids.flatten().to_numpy().tolist(), (ids.offsets.to_numpy() - ids.offsets[0].as_py()).tolist()
-            texts = [" ".join(map(tokens.__getitem__, flat[a:b])) for a, b in zip(bounds, bounds[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids, pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
+            for part in _parts(batch):
+                ids = part.column(1)
+                flat, bounds = ids.flatten().to_numpy().tolist(), (ids.offsets.to_numpy() - ids.offsets[0].as_py()).tolist()
+                texts = [" ".join(map(tokens.__getitem__, flat[a:b])) for a, b in zip(bounds, bounds[1:])]
+                yield pa.RecordBatch.from_arrays([part.column(0), ids, pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")
 

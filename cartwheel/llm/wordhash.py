@@ -15,8 +15,8 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 # Longest stretch of bytes hashed at once; bounds the temporary arrays, not the texts.
 _STRETCH = 1 << 20
 
@@ -59,10 +59,11 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def word_bounds(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_bounds(data: np.ndarray, bounds: np.ndarray, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of every word, and for every text the index of its first word (one
-    more than the texts). A word never runs from one text into the next."""
-    inside = ~_SPACE[data]
+    more than the texts). `between` marks the bytes that part words. A word never runs from one text
+    into the next."""
+    inside = ~between[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     cuts = bounds[1:-1]
@@ -107,7 +108,7 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of a string column, and for every row the index of its first word
     (one more than the rows)."""
     data, bounds = text_bytes(column)
-    data = _LOWER[data]
+    data = LOWER[data]
     starts, ends, rows = word_bounds(data, bounds)
     return span_hashes(data, starts, ends), rows
 

@@ -201,6 +201,14 @@ def _with_labels(members: DataFrame, links: DataFrame) -> DataFrame:
     return keyed.select("bucket", "node", F.coalesce("_group", "_key").alias("label"))
 
 
+def without_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each linked group, with all its columns. Rows that repeat both id and text
+    stay once."""
+    kept = near_duplicates(docs, n, percent).where("kept").select(F.col("doc_id").alias("_id")).distinct()
+    rows = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    return rows.withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).select(*docs.columns)
+
+
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents that share at least 85% of their runs of three words, directly or in a chain:
     doc_id, n_shingles, component_id and kept."""

@@ -158,20 +158,13 @@ def _moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     )
 
 
-def score_quality(
-    docs: DataFrame,
-    labelled: DataFrame,
-    learn_from: Column | None = None,
-    pooled_share: float = 0.5,
-    diagonal_share: float = 0.3,
-    softness: float = 4.0,
-) -> DataFrame:
-    """(doc_id, score) for every row of `docs` (doc_id, text), learned from the rows of
-    `labelled` (doc_id, quality) whose doc_id passes `learn_from`. A higher score means that
-    quality 1 is likelier. `softness` divides the log density difference, which overstates
-    certainty when statistics are not quite Gaussian."""
+def _statistics(docs: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
-    stats = docs.select("doc_id", "text").mapInArrow(_with_statistics, "doc_id long, stats array<double>").checkpoint()
+    return docs.select("doc_id", "text").mapInArrow(_with_statistics, "doc_id long, stats array<double>").checkpoint()
+
+
+def fit_quality(stats: DataFrame, labelled: DataFrame, learn_from: Column | None, pooled_share: float, diagonal_share: float) -> Discriminant:
+    """Fit to the statistics (doc_id, stats) of the rows of `labelled` that pass `learn_from`."""
     marks = labelled.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int").alias("quality"))
     if learn_from is not None:
         marks = marks.where(learn_from)
@@ -186,16 +179,52 @@ def score_quality(
         sums = np.array([r["value"] for r in rows if r["class"] == k])
         if len(sums) and sums[0]:
             moments[k] = (sums[0], sums[1 : 1 + width], sums[1 + width :].reshape(width, width))
-    model = fit_discriminant(moments, pooled_share, diagonal_share)
+    return fit_discriminant(moments, pooled_share, diagonal_share)
+
+
+def score_quality(
+    docs: DataFrame,
+    labelled: DataFrame,
+    learn_from: Column | None = None,
+    pooled_share: float = 0.5,
+    diagonal_share: float = 0.3,
+    softness: float = 4.0,
+) -> DataFrame:
+    """(doc_id, score) for every row of `docs` (doc_id, text), learned from the rows of
+    `labelled` (doc_id, quality) whose doc_id passes `learn_from`. A higher score means that
+    quality 1 is likelier. `softness` divides the log density difference, which overstates
+    certainty when statistics are not quite Gaussian."""
+    stats = _statistics(docs)
+    model = fit_quality(stats, labelled, learn_from, pooled_share, diagonal_share)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = batch.column("stats").flatten().to_numpy().reshape(-1, width)
+            x = batch.column("stats").flatten().to_numpy().reshape(-1, len(STATISTICS))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(model.score(x, softness))], names=["doc_id", "score"])
 
     return stats.mapInArrow(scored, "doc_id long, score double")
 
 
+def keep_good(
+    docs: DataFrame,
+    labelled: DataFrame,
+    learn_from: Column | None = None,
+    least: float = 0.3,
+    pooled_share: float = 0.5,
+    diagonal_share: float = 0.3,
+    softness: float = 4.0,
+) -> DataFrame:
+    """The rows of `docs` that score at least `least`, with all their columns. Texts are scored
+    where they are read, not shuffled."""
+    model = fit_quality(_statistics(docs), labelled, learn_from, pooled_share, diagonal_share)
+
+    def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(model.score(text_statistics(batch.column("text")), softness) >= least))
+
+    return docs.mapInArrow(good, docs.schema)
+
+
 def fold(column: str, folds: int) -> Column:
     """Which of `folds` parts a row belongs to, by the CRC-32 of its id written as text."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % folds

@@ -33,7 +33,7 @@ from cartwheel.session import ensure_checkpoint_dir
 # Bands of samples each: two sets at similarity 0.85 miss all buckets once in a million, at 0.8
 # once in ten thousand.
 BANDS, BAND_SAMPLES = 24, 5
-SAMPLES, SKETCH_BITS = 240, 512
+SAMPLES, SKETCH_BITS = 720, 1024
 _ROUNDS = 3
 _seeds = mix(np.arange(1, 2 * SAMPLES + 1, dtype=np.uint64))
 _FLIP, _TIMES = (_seeds[:SAMPLES] >> np.uint64(32)).astype(np.uint32), (_seeds[SAMPLES:] >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -73,11 +73,15 @@ def _odd_sketches(samples: np.ndarray) -> np.ndarray:
 
 def differing_bits(similarity: float) -> int:
     """The most bits in which the sketches of two sets of at least this similarity differ, save
-    once in some hundred thousand pairs."""
-    apart = 1 - similarity
-    unlike = SAMPLES * apart + 4.5 * math.sqrt(SAMPLES * apart * similarity)
-    expected = SKETCH_BITS / 2 * (1 - math.exp(-4 * unlike / SKETCH_BITS))
-    return math.ceil(expected + 2 * math.sqrt(SKETCH_BITS) / 2 * (1 - math.exp(-4 * unlike / SKETCH_BITS)))
+    once in some hundred thousand pairs.
+
+    Every sample in which the sets differ flips two bits at random. The number of such samples
+    and the flips that meet each other both vary."""
+    unlike = SAMPLES * (1 - similarity)
+    alone = math.exp(-4 * unlike / SKETCH_BITS)
+    expected = SKETCH_BITS / 2 * (1 - alone)
+    spread = (2 * alone) ** 2 * unlike * similarity + SKETCH_BITS / 4 * (1 - alone**2) - 2 * unlike * alone**2
+    return math.ceil(expected + 4.3 * math.sqrt(spread))
 
 
 def sketch_documents(docs: DataFrame, n: int) -> DataFrame:
@@ -180,6 +184,10 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
             largest = now.groupBy("bucket", "label").agg(F.count("*").alias("n")).groupBy("bucket").agg(F.max_by("label", F.struct("n", "label")).alias("largest"))
             y = now.join(largest, "bucket").where("label <> largest").select("bucket", F.col("node").alias("y"), F.col("label").alias("y_label"))
         near = (x["bucket"] == y["bucket"]) & (F.col("x_label") != F.col("y_label")) & alike(F.col("x"), F.col("y"))
+        if k == _ROUNDS:
+            # Of all buckets that two share, one gives the pair.
+            x, y = (side.join(nodes.select(F.col("set_key").alias(f"{name}_key"), F.col("bands").alias(f"{name}_bands")), F.col(f"{name}.key") == F.col(f"{name}_key")) for side, name in ((x, "x"), (y, "y")))
+            near &= F.array_min(F.array_intersect("x_bands", "y_bands")) == x["bucket"]
         found = confirmed(x.join(y, near).select("x", "y")).checkpoint()
         links = found if links is None else links.union(found)
     groups = connected_components(links).toDF("set_key", "group")

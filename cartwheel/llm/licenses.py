@@ -89,7 +89,8 @@ def patience_align(text: Sequence[int], template: Sequence[int]) -> list[tuple[i
 def find_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, coverage: float = 0.8) -> DataFrame:
     """Licence notices in `docs` (doc_id, text): doc_id, license, coverage of its best template,
     and the notice's first_word and last_word in the text (from 0). One row for every place that
-    holds at least `coverage` of a template; of overlapping finds the fullest, then longest."""
+    holds at least `coverage` of a template; of overlapping finds the fullest, then that of
+    most words, then the tightest."""
     hashes, rows = plain_words(pa.array([text for _, text in templates]))
     known = [(name, hashes[a:b]) for (name, _), a, b in zip(templates, rows, rows[1:])]
 
@@ -110,9 +111,11 @@ def find_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLA
                     wanted[np.searchsorted(vocabulary, template)] = True
                     size = len(template)
                     held = np.concatenate([[0], np.cumsum(wanted[number])])
-                    # Windows of twice the template's length, half overlapping, hold any notice.
-                    starts = np.arange(0, len(words), size)
-                    ends = np.minimum(starts + 2 * size, len(words))
+                    # Windows a little longer than the template, and as much apart, hold any notice
+                    # whole, but not the end of the next.
+                    apart = max(size // 4, 1)
+                    starts = np.arange(0, len(words), apart)
+                    ends = np.minimum(starts + size + apart, len(words))
                     for a, b in zip(starts[full := held[ends] - held[starts] >= coverage * size].tolist(), ends[full].tolist()):
                         for doc in range(np.searchsorted(bounds, a, side="right") - 1, np.searchsorted(bounds, b, side="left")):
                             lo, hi = max(a, int(bounds[doc])), min(b, int(bounds[doc + 1]))
@@ -124,7 +127,7 @@ def find_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLA
                                 finds.setdefault(doc, []).append((len(pairs) / size, len(pairs), first + pairs[0][0], first + pairs[-1][0], name))
                 for doc, found in finds.items():
                     taken: list[tuple[int, int]] = []
-                    for share, _, first, last, name in sorted(found, key=lambda f: (-f[0], -f[1], f[2:])):
+                    for share, _, first, last, name in sorted(found, key=lambda f: (-f[0], -f[1], f[3] - f[2], f[2:])):
                         if all(last < a or first > b for a, b in taken):
                             taken.append((first, last))
                             out.append((ids[doc], name, share, first, last))

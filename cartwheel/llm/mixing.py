@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartwheel.llm.tables import documents
+from cartwheel.llm.tables import documents, packed, unpacked
 from cartwheel.session import ensure_checkpoint_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -120,17 +120,15 @@ def plan_mix(docs: DataFrame, seed: int = 42, most: int = 3, block_words: int =
 def mixed_documents(docs: DataFrame, **options: int) -> DataFrame:
     """The mix itself: rows of `docs`, repeated as often as they are taken. A text taken in part
     holds its taken words. Rows that share id and text share the other columns of one of them."""
-    plan = plan_mix(docs, **options).where(F.col("taken") > 0).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "size", "copies", "first_word", "extra_words")
-    known = docs.withColumn("_text_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "_text_hash"])
-    joined = known.join(plan, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")))
-    words = F.regexp_extract_all("text", F.lit(rf"{WORD}[\x20\x09-\x0D]*"), 0)
+    plan = plan_mix(docs, **options).where("taken > 0").select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "size", "copies", "first_word", "extra_words")
+    known = packed(docs).dropDuplicates(["doc_id", "text_hash"])
+    joined = known.join(plan, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
+    words = F.regexp_extract_all("row.text", F.lit(rf"{WORD}[\x20\x09-\x0D]*"), 0)
     part = F.array_join(F.slice(words, F.col("first_word") + 1, F.col("extra_words")), "")
     full = F.col("copies") + (F.col("extra_words") == F.col("size")).cast("int")
     cut = F.when((F.col("extra_words") > 0) & (F.col("extra_words") < F.col("size")), F.array(part)).otherwise(F.array().cast("array<string>"))
-    taken = joined.withColumn("text", F.explode(F.concat(F.array_repeat("text", full), cut)))
-    if "n_chars" in docs.columns:
-        taken = taken.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return taken.select(*docs.columns)
+    taken = joined.withColumn("taken_text", F.explode(F.concat(F.array_repeat("row.text", full), cut)))
+    return taken.select(*unpacked(docs, F.col("taken_text")))
 
 
 def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:

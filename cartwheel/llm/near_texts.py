@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm.components import connected_components
-from cartwheel.llm.tables import documents
+from cartwheel.llm.tables import documents, packed
 from cartwheel.llm.wordhash import mix, run_hashes, word_hashes
 from cartwheel.session import ensure_checkpoint_dir
 
@@ -212,9 +212,9 @@ def _with_labels(members: DataFrame, links: DataFrame) -> DataFrame:
 def without_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """One document of each linked group, with all its columns. Rows that repeat both id and text
     stay once."""
-    kept = near_duplicates(docs, n, percent).where("kept").select(F.col("doc_id").alias("_id")).distinct()
-    rows = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
-    return rows.withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).select(*docs.columns)
+    kept = near_duplicates(docs, n, percent).where("kept").select(F.col("doc_id").alias("id")).distinct()
+    rows = packed(docs).join(kept, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
+    return rows.dropDuplicates(["doc_id", "text_hash"]).select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

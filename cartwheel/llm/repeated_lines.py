@@ -20,8 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartwheel.llm.mixing import count_words
-from cartwheel.llm.tables import documents
+from cartwheel.llm.mixing import WORD, count_words
+from cartwheel.llm.tables import documents, packed, unpacked
 from cartwheel.session import ensure_checkpoint_dir
 
 
@@ -86,16 +86,14 @@ def repeated_lines(docs: DataFrame, gram_words: int = 25, window_words: int = 25
 def without_repeated_lines(docs: DataFrame, **options: int) -> DataFrame:
     """`docs` with the lines deleted from its texts, and `lines_deleted`, how many. A text that
     loses all its lines becomes empty."""
-    found = repeated_lines(docs, **options).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "deleted")
-    joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
+    found = repeated_lines(docs, **options).select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "deleted")
+    joined = packed(docs).join(found, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")), "left")
     # The lines are bound to a name once, not split anew for each line.
     kept = lambda lines: F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "deleted"), lambda k: F.get(lines, k))
-    left = F.array_join(F.transform(F.array(F.split("text", "\n")), kept)[0], "\n")
-    text = F.when(F.col("deleted").isNull(), F.col("text")).otherwise(F.when(count_words(left) > 0, left).otherwise(""))
-    out = joined.withColumn("text", text)
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.col("deleted").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns, F.coalesce(F.size("deleted"), F.lit(0)).alias("lines_deleted"))
+    left = F.array_join(F.transform(F.array(F.split("row.text", "\n")), kept)[0], "\n")
+    cut = joined.withColumn("left", F.when(F.col("deleted").isNotNull(), left))
+    text = F.when(F.col("deleted").isNull(), F.col("row.text")).when(F.col("left").rlike(WORD), F.col("left")).otherwise("")
+    return cut.select(*unpacked(docs, text), F.coalesce(F.size("deleted"), F.lit(0)).alias("lines_deleted"))
 
 
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,3 +23,19 @@ def labels(spark: SparkSession, folder: str) -> DataFrame:
 def embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """One vector per row: vec_id, embedding."""
     return _table(spark, folder, "embeddings")
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """Each row of `docs` as one column `row`, next to doc_id and text_hash, by which decisions
+    about a document are joined. No column of `docs` can then clash with those joined."""
+    return docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
+
+
+def unpacked(docs: DataFrame, text: Column) -> list[Column]:
+    """The columns of `docs` out of packed rows, with a new text and, where they have n_chars and
+    the text changed, its new length."""
+    old = F.col("row.text")
+    new = {"text": text}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.when(text.eqNullSafe(old), F.col("row.n_chars")).otherwise(F.length(text)).cast(docs.schema["n_chars"].dataType)
+    return [new.get(c, F.col("row")[c]).alias(c) for c in docs.columns]

@@ -38,7 +38,8 @@ from cartwheel.operators.rfm import RFM_SEGMENTS8_SQL
 from cartwheel.schemas import STAGES
 
 BASES = {"user": "user_id", "session": "user_session"}
-MAX_BROADCAST_ROWS = 1_000_000
+# Tasks that a busy unit's rows are spread over.
+SALTS = 16
 
 
 def _is(stage: str) -> Column:
@@ -86,9 +87,13 @@ def ordered_funnel(d: DataFrame) -> DataFrame:
         counts = [reached.agg(F.count(F.lit(1)).alias("units")).select(
             F.lit(STAGES[0]).alias("stage"), F.lit(1).alias("stage_order"), "units")]
         for order, stage in enumerate(STAGES[1:], start=2):
+            # One busy unit's rows spread over the salts; its one row so far is repeated for each.
+            salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt")
+            prev = reached.select(unit, F.col("_t").alias("_prev"), salts)
             nxt = (
                 rows.where(_is(stage))
-                .join(reached.withColumnRenamed("_t", "_prev"), unit)
+                .withColumn("_salt", F.pmod(F.xxhash64("event_time"), F.lit(SALTS)).cast("int"))
+                .join(prev, [unit, "_salt"])
                 .where(F.col("event_time") >= F.col("_prev"))
                 .groupBy(unit)
                 .agg(F.min("event_time").alias("_t"))
@@ -242,16 +247,11 @@ def flag_price_outliers(d: DataFrame, cap: bool = True) -> DataFrame:
     return out
 
 
-def enrich_with_dimension(
-    d: DataFrame, dim: DataFrame, on: str, max_broadcast_rows: int = MAX_BROADCAST_ROWS
-) -> DataFrame:
-    """Left join a lookup table onto every row. The lookup is broadcast, so the rows are not
-    shuffled, after a bounded count shows it holds at most max_broadcast_rows rows; otherwise
-    an ordinary shuffled join is used."""
-    small = dim.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
-    side = F.broadcast(dim) if small else dim
+def enrich_with_dimension(d: DataFrame, dim: DataFrame, on: str) -> DataFrame:
+    """Left join a lookup table onto every row. Spark broadcasts the lookup, so that the rows are
+    not shuffled, when its size in bytes allows."""
     extra = [c for c in dim.columns if c != on]
-    return d.join(side, on, "left").select(*d.columns, *extra)
+    return d.join(dim, on, "left").select(*d.columns, *extra)
 
 
 def metric_quality_gates(kpis: DataFrame, start: _dt.date | str, end: _dt.date | str) -> DataFrame:

@@ -127,18 +127,17 @@ def price_histogram(df: DataFrame, bins: int = 120) -> DataFrame:
     )
 
 
-def sample_rows(df: DataFrame, n: int, seed: int, identity: list[Column] | None = None) -> DataFrame:
+def sample_rows(df: DataFrame, n: int, seed: int) -> DataFrame:
     """A repeatable uniform sample of min(n, rows) rows without replacement.
 
-    Each row gets a pseudo-random key from a hash of the seed and the row's identity, and the n
-    smallest keys win (each task keeps only its n best, so this never gathers more than n rows
-    per task). With an identity unique per row, such as a file path and row position, every
-    row, copies included, is equally likely, and the result does not depend on partitioning.
-    Without one, the row's values are used, which keeps copies of a row together."""
-    ident = identity if identity is not None else [F.col(c) for c in df.columns]
-    key = F.xxhash64(F.lit(seed), *ident)
-    tiebreak = [F.col(c) for c in df.columns]
-    return df.withColumn("_k", key).orderBy("_k", *tiebreak).limit(n).drop("_k")
+    Equal rows are counted and their copies numbered. Each copy gets a pseudo-random key from a
+    hash of the seed, its values and its number, and the n smallest keys win (each task keeps
+    only its n best). So every row, copies included, is equally likely, and the sample depends
+    on nothing but the rows."""
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    numbered = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_n")))
+    key = F.xxhash64(F.lit(seed), *df.columns, "_copy")
+    return numbered.withColumn("_k", key).orderBy("_k", *df.columns).limit(n).select(*df.columns)
 
 
 def session_size_stats(df: DataFrame, exact: bool = True, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

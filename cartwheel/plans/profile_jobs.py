@@ -65,11 +65,8 @@ def price_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sample_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """A repeatable uniform sample of 1,000 raw rows; each stored row, copies included, is
-    identified by its file and position in the file."""
-    raw = _raw(spark, source_dir)
-    identity = [F.col("_metadata.file_path"), F.col("_metadata.row_index")]
-    return pr.sample_rows(raw, SAMPLE_SIZE, SAMPLE_SEED, identity)
+    """A repeatable uniform sample of 1,000 raw rows, the same however the rows are stored."""
+    return pr.sample_rows(_raw(spark, source_dir), SAMPLE_SIZE, SAMPLE_SEED)
 
 
 def session_size_stats(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -97,7 +94,9 @@ def top_key_share(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def salted_brand_count(spark: SparkSession, source_dir: str) -> DataFrame:
     """Detail rows per brand, counted over 10 salts per brand."""
-    return pr.salted_count(wh.detail(spark, source_dir), "brand", SALTS).select("brand", "cnt")
+    # The salt is a hash of these few columns.
+    narrow = wh.detail(spark, source_dir).select("brand", "event_time", "user_id")
+    return pr.salted_count(narrow, "brand", SALTS).select("brand", "cnt")
 
 
 def eda_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -113,9 +112,7 @@ def eda_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     write_report(pr.price_histogram(raw), f"{out}/price_histogram", "csv")
     write_report(pr.session_size_stats(raw, exact=False), f"{out}/session_size_stats", "json")
     write_report(summary, f"{out}/summary", "json")
-    return spark.read.json(f"{out}/summary").select(*summary.columns).select(
-        *[F.col(c).cast(t) for c, t in summary.dtypes]
-    )
+    return spark.read.schema(summary.schema).json(f"{out}/summary")
 
 
 def quality_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -130,6 +127,4 @@ def quality_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     write_report(pr.top_key_share(raw, "brand", TOP_KEYS), f"{out}/skew_top_brands", "csv")
     write_report(pr.top_key_share(raw, "category_code", TOP_KEYS), f"{out}/skew_top_categories", "csv")
     write_report(summary, f"{out}/report", "json")
-    return spark.read.json(f"{out}/report").select(
-        *[F.col(c).cast(t) for c, t in summary.dtypes]
-    )
+    return spark.read.schema(summary.schema).json(f"{out}/report")

@@ -26,6 +26,7 @@ from cartwheel.sources.layers import (
     export_csv,
     overwrite_days,
     overwrite_table_partitions,
+    path_exists,
     read_detail,
     read_serving,
     write_detail,
@@ -49,19 +50,20 @@ def raw_layer_path(spark: SparkSession, source_dir: str) -> str:
         df.hint("rebalance", "dt_month").write.mode("overwrite").partitionBy("dt_month").parquet(path)
 
     wh.materialize(
-        spark, "raw_layer", _key(spark, source_dir, "raw_layer"),
-        lambda: wh.shop_events(spark, source_dir), write,
+        spark, source_dir, "raw_layer", lambda: wh.shop_events(spark, source_dir), write,
         lambda s, p: s.read.schema(RAW_LAYER_SCHEMA).parquet(p),
     )
-    return work_dir(spark, "raw_layer", _key(spark, source_dir, "raw_layer"))
+    return wh.layer_path(spark, source_dir, "raw_layer")
 
 
 def warehouse_db(spark: SparkSession, source_dir: str) -> tuple[str, str]:
     """Database name and location of a source folder's warehouse tables, created if absent."""
-    key = _key(spark, source_dir, "warehouse")
-    db = f"cartwheel_{key}"
-    location = work_dir(spark, "warehouse", key)
+    db = f"cartwheel_{wh.source_name(source_dir)}"
+    location = wh.layer_path(spark, source_dir, "warehouse")
     cat.create_layer_tables(spark, db, location, raw_format="parquet")
+    if path_exists(spark, f"{location}/detail_events"):
+        # A new session's catalog doesn't know the days that earlier ones loaded.
+        cat.recover_partitions(spark, f"{db}.detail_events")
     raw_table = f"{db}.raw_events"
     return db, raw_table
 
@@ -115,22 +117,23 @@ def warehouse_detail_job(spark: SparkSession, source_dir: str, months: list[str]
 
 def reload_detail_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """Incremental reload: the September-November batch is written, then the December batch
-    replaces exactly the days it holds (its late November rows included); re-running the
-    December batch gives the same table."""
+    replaces exactly the days it holds (its late November rows included)."""
     raw = wh.shop_events(spark, source_dir)
     path = new_run_dir(spark, "reload_detail_days")
     first = cl.build_detail(raw.where(F.col("dt_month").isin("2023-09", "2023-10", "2023-11")))
     second = cl.build_detail(raw.where(F.col("dt_month") == "2023-12"))
     write_detail(first, path)
     overwrite_days(second, path)
-    overwrite_days(second, path)
     return read_detail(spark, path)
 
 
-def export_serving_csv(spark: SparkSession, source_dir: str, force: bool = False) -> DataFrame:
-    """Export the funnel, retention, RFM and cluster marts as headered CSV folders into a new,
-    empty target folder: mart, status, rows."""
-    target = new_run_dir(spark, "serving_export")
+def export_serving_csv(
+    spark: SparkSession, source_dir: str, force: bool = False, target: str | None = None
+) -> DataFrame:
+    """Export the funnel, retention, RFM and cluster marts as headered CSV folders into `target`
+    (a new folder by default): mart, status, rows. Marts that `target` already holds are skipped
+    unless `force` is on."""
+    target = target or new_run_dir(spark, "serving_export")
     marts = {
         "funnel_stats": fj.funnel_mart(spark, source_dir),
         "user_retention": cj.cohort_retention(spark, source_dir),

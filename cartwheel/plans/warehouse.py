@@ -1,29 +1,23 @@
 """The warehouse a set of jobs works in: input tables in a source folder, and the layers the
 jobs write under the cluster's shared folder.
 
-A layer written from a source is kept under a name derived from the source's size and
-modification time, the job's parameters and the layout version. Later jobs over the same
-source read the written layer instead of recomputing it, which also cuts the lineage of long
-plans: a mart reads the detail table, not the raw cleaning plan.
-
-A layer is written to a fresh folder and then renamed into place, so a job that dies half way
-never leaves a half-written layer that a later job would trust.
+Every layer has one fixed place for each source folder. A run writes the layers it needs there,
+replacing what an earlier run left, whole or half-written. Within a run, jobs that need the same
+layer share the one that the run itself has finished, as long as no input file has changed; a mart
+then reads the detail table, not the raw cleaning plan.
 """
 
 from __future__ import annotations
 
 import hashlib
-import uuid
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.schemas import RAW_LAYER_SCHEMA
 from cartwheel.session import work_dir
-from cartwheel.sources.layers import _hadoop_fs, path_exists, read_detail
-
-# Bumped when the cleaning or mart rules change, so layers written by older rules are not read.
-LAYOUT_VERSION = "3"
+from cartwheel.sources.layers import _hadoop_fs, read_detail
 
 INPUT_SCHEMAS = {"shop_events": RAW_LAYER_SCHEMA}
 
@@ -47,39 +41,52 @@ def shop_events(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fingerprint(spark: SparkSession, path: str, *params: object) -> str:
-    """A short key for the content of `path` (its size and modification time) and parameters."""
+    """A short key for the files below `path` (each one's name, size and modification time) and
+    parameters."""
     fs, jpath = _hadoop_fs(spark, path)
-    status = fs.getFileStatus(jpath)
-    size = fs.getContentSummary(jpath).getLength()
-    raw = "|".join(
-        [LAYOUT_VERSION, str(status.getPath()), str(size), str(status.getModificationTime())]
-        + [repr(p) for p in params]
-    )
+    files, found = fs.listFiles(jpath, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    raw = "|".join(sorted(found) + [repr(p) for p in params])
     return hashlib.sha1(raw.encode("utf-8")).hexdigest()[:16]
 
 
+def source_name(source_dir: str) -> str:
+    """A name for a source folder that holds whatever its files contain."""
+    source_dir = source_dir.rstrip("/")
+    readable = re.sub(r"\W+", "_", source_dir.rsplit("/", 1)[-1])
+    return f"{readable}_{hashlib.sha1(source_dir.encode('utf-8')).hexdigest()[:8]}"
+
+
+def layer_path(spark: SparkSession, source_dir: str, layer: str) -> str:
+    """Where a source folder's layer lies, for example `marts/funnel_stats`."""
+    return work_dir(spark, source_name(source_dir), layer)
+
+
+# Layers this process has finished: (application, path) -> what they were built from.
+_finished: dict[tuple[str, str], str] = {}
+
+
 def materialize(
     spark: SparkSession,
+    source_dir: str,
     layer: str,
-    key: str,
     build: Callable[[], DataFrame],
     write: Callable[[DataFrame, str], None],
     read: Callable[[SparkSession, str], DataFrame],
+    *params: object,
 ) -> DataFrame:
-    """Read layer `layer` written for `key`, writing it first when it does not exist yet."""
-    final = work_dir(spark, layer, key)
-    if not path_exists(spark, final + "/_SUCCESS"):
-        staging = work_dir(spark, layer, f"_staging-{key}-{uuid.uuid4().hex}")
-        write(build(), staging)
-        fs, src = _hadoop_fs(spark, staging)
-        _, dst = _hadoop_fs(spark, final)
-        if not fs.exists(dst):
-            fs.mkdirs(dst.getParent())
-            if not fs.rename(src, dst):
-                raise RuntimeError(f"could not move {staging} to {final}")
-        else:
-            fs.delete(src, True)
-    return read(spark, final)
+    """Replace a layer at its fixed place and read it back. A layer that this run has already
+    built from the same files and parameters is read without building it again."""
+    path = layer_path(spark, source_dir, layer)
+    place = (spark.sparkContext.applicationId, path)
+    made_from = fingerprint(spark, table_path(source_dir, "shop_events"), *params)
+    if _finished.get(place) != made_from:
+        _finished.pop(place, None)
+        write(build(), path)
+        _finished[place] = made_from
+    return read(spark, path)
 
 
 def parquet_reader(spark: SparkSession, path: str) -> DataFrame:
@@ -96,14 +103,14 @@ def detail(spark: SparkSession, source_dir: str, max_events: int = 500) -> DataF
     from cartwheel.operators.cleaning import build_detail
     from cartwheel.sources.layers import write_detail
 
-    key = fingerprint(spark, table_path(source_dir, "shop_events"), "detail", max_events)
     return materialize(
         spark,
+        source_dir,
         "detail",
-        key,
         lambda: build_detail(shop_events(spark, source_dir), max_events=max_events),
         write_detail,
         read_detail,
+        max_events,
     )
 
 
@@ -114,6 +121,5 @@ def mart(
     build: Callable[[], DataFrame],
     *params: object,
 ) -> DataFrame:
-    """A mart of a source folder, written as Parquet on first use and read back after."""
-    key = fingerprint(spark, table_path(source_dir, "shop_events"), name, *params)
-    return materialize(spark, f"marts/{name}", key, build, parquet_writer, parquet_reader)
+    """Replace a mart of a source folder, `marts/<name>`, and read it back."""
+    return materialize(spark, source_dir, f"marts/{name}", build, parquet_writer, parquet_reader, *params)

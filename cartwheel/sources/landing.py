@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.sources.layers import path_exists, write_marker
+from cartwheel.sources.layers import CSV_NULL, path_exists, write_marker
 
 # Size difference (bytes) under which an already landed month counts as the same file.
 SAME_SIZE_BYTES = 1024
@@ -90,8 +90,9 @@ def land_files(
     for row in plan.where(F.col("action") == "land").select("file_name", "dt_month", "file_size").collect():
         src = f"{inbox_dir.rstrip('/')}/{row.file_name}"
         month_dir = f"{raw_dir.rstrip('/')}/dt_month={row.dt_month}"
-        text_csv = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-        spark.read.options(**text_csv).csv(src).write.mode("overwrite").options(**text_csv).csv(month_dir)
+        text_csv = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+        rows = spark.read.options(**text_csv, nullValue=CSV_NULL).csv(src)
+        rows.write.mode("overwrite").options(**text_csv).csv(month_dir)
         write_marker(
             spark,
             f"{manifest_dir.rstrip('/')}/{row.dt_month}-{row.file_size}.json",

@@ -27,6 +27,8 @@ from cartwheel.session import dynamic_overwrite
 
 # Serving CSV: a header, NULL as an empty field, an empty string quoted, ISO dates, UTC
 # times, and values kept exactly (no trimming of leading or trailing spaces).
+# Stands for NULL where a CSV reader must tell an empty field from a quoted empty string.
+CSV_NULL = "\u0001NULL\u0001"
 SERVING_CSV_OPTIONS = {
     "header": True,
     "nullValue": "",
@@ -124,12 +126,12 @@ def export_csv(
 def read_serving(spark: SparkSession, path: str, mart: str | T.StructType) -> DataFrame:
     """Read an exported mart with its schema. An empty field is NULL, a value that does not
     parse (such as a bad date) is NULL instead of an error, and a missing folder gives an empty
-    table with the same columns. An exported empty string also reads back as NULL: the serving
-    format has a single empty marker."""
+    table with the same columns. An exported empty string is a pair of quotes and stays one."""
     schema = MART_SCHEMAS[mart] if isinstance(mart, str) else mart
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    opts = {k: v for k, v in SERVING_CSV_OPTIONS.items() if k != "emptyValue"}
+    # With an empty NULL marker the reader would take a quoted empty string for NULL too.
+    opts = SERVING_CSV_OPTIONS | {"emptyValue": "", "nullValue": CSV_NULL}
     return spark.read.schema(schema).options(**opts).option("mode", "PERMISSIVE").csv(path)
 
 
@@ -138,7 +140,7 @@ def write_report(df: DataFrame, path: str, fmt: str = "csv") -> None:
     if fmt == "json":
         df.withColumn("generated_at", F.current_timestamp()).coalesce(1).write.mode(
             "overwrite"
-        ).json(path)
+        ).option("ignoreNullFields", False).json(path)
     else:
         df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
 

@@ -40,6 +40,9 @@ def month_row_counts(raw: DataFrame, key: str = "dt_month") -> DataFrame:
 
 def file_line_counts(spark: SparkSession, path: str) -> DataFrame:
     """Lines of each file under `path` (header included), plus a total row with file NULL:
-    file, lines. Files are read in parallel splits; only per-file counts are combined."""
-    lines = spark.read.text(path).select(F.col("_metadata.file_name").alias("file"))
+    file (its path below `path`), lines. Files are read in parallel splits; only per-file counts are combined."""
+    # What lies between the folder's own name and the file's tells files of one name apart.
+    folder = path.rstrip("/").rsplit("/", 1)[-1]
+    below = F.regexp_extract(F.substring_index(F.col("_metadata.file_path"), f"/{folder}/", -1), "^(?![a-z]+:)(.*/)?[^/]*$", 1)
+    lines = spark.read.option("recursiveFileLookup", True).text(path).select(F.concat(below, "_metadata.file_name").alias("file"))
     return lines.rollup("file").agg(F.count(F.lit(1)).alias("lines"))

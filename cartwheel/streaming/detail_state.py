@@ -126,7 +126,7 @@ class IncrementalDetail:
         bots_before = self._bots(batch_id, strictly_before=True)
         new_bots = bots_now.join(bots_before, "user_session", "left_anti")
         bot_days = self.sessions().where(F.col("batch") <= batch_id).join(
-            F.broadcast(new_bots), "user_session", "left_semi"
+            new_bots, "user_session", "left_semi"
         ).select("dt")
         changed_days = new.select("dt").unionByName(bot_days).distinct()
         changed_days = spark.createDataFrame(changed_days.collect(), "dt date")
@@ -138,7 +138,7 @@ class IncrementalDetail:
         detail = detail.select(*DETAIL_COLUMNS)
         replace_days(detail, changed_days, self.detail_path)
 
-        bot_users = rows.join(F.broadcast(new_bots), "user_session", "left_semi").select("user_id")
+        bot_users = rows.join(new_bots, "user_session", "left_semi").select("user_id")
         users = new.select("user_id").unionByName(bot_users).where(F.col("user_id").isNotNull()).distinct()
         return BatchChanges(days=changed_days, users=users)
 

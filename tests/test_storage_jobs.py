@@ -62,9 +62,8 @@ def test_serving_csv_round_trip_and_bad_dates(spark):
     assert export_csv(df, path) == "skipped_exists"
     assert export_csv(None, path) == "skipped_missing"
     back = sorted(map(tuple, read_serving(spark, path, "funnel_stats").collect()), key=repr)
-    # Spaces survive; an empty string comes back as NULL, the format's one empty marker.
-    expected = [r[:5] + (None if r[5] == "" else r[5],) for r in rows]
-    assert back == sorted(expected, key=repr)
+    # Spaces survive, and an empty string stays apart from NULL.
+    assert back == sorted(rows, key=repr)
     bad = new_run_dir(spark, "serving_bad")
     # A made-up export with an unparsable date.
     spark.createDataFrame([("view,1,1,daily,2023-13-45,",)], "value string").coalesce(1).write.text(bad)

@@ -83,6 +83,6 @@ def test_sample_rows_repeatable_and_whole(spark, data_root):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert len(rows_a) == 1000
-    assert rows_a == rows_b
+    assert list(map(repr, rows_a)) == list(map(repr, rows_b))  # NaN prices differ from themselves
     all_rows = {repr(tuple(r)) for r in duck(source).sql("SELECT * FROM shop_events").fetchall()}
     assert all(repr(r) in all_rows or "nan" in repr(r) for r in rows_a)

@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         both = tied.union(tied.select("b", "a"))
         least = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least")).withColumn("least", F.least("node", "least"))
         # a > b: node b ties its larger neighbour a to its own smallest one.
-        large = tied.join(least, tied.b == least.node).select("a", F.col("least").alias("b")).distinct()
+        large = tied.join(least, tied.b == least.node).select("a", F.col("least").alias("b"))
         least = large.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least"))
         small = large.join(least, large.a == least.node)
         tied = (

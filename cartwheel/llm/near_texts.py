@@ -34,7 +34,9 @@ from cartwheel.session import ensure_checkpoint_dir
 # once in ten thousand.
 BANDS, BAND_SAMPLES = 24, 5
 SAMPLES, SKETCH_BITS = 720, 1024
-_ROUNDS = 3
+_ROUNDS = 2
+# About as many sets are compared in one place with as many others.
+_TILE = 256
 _seeds = mix(np.arange(1, 2 * SAMPLES + 1, dtype=np.uint64))
 _FLIP, _TIMES = (_seeds[:SAMPLES] >> np.uint64(32)).astype(np.uint32), (_seeds[SAMPLES:] >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
@@ -127,20 +129,31 @@ def full_sets(docs: DataFrame, n: int) -> DataFrame:
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Of `pairs` (a, b), those whose full sets share at least `percent` of their union."""
-    one, other = sets.toDF("a", "set_a"), sets.toDF("b", "set_b")
+    """Of `pairs` (a, b, tile), those whose full sets share at least `percent` of their union.
+
+    All pairs of a tile are compared in one place, to which each of their sets is sent once."""
+    wanted = pairs.select("tile", F.explode(F.array("a", "b")).alias("set_key")).distinct()
+    needed = wanted.join(sets, "set_key").select("tile", F.col("set_key").alias("a"), F.lit(None).cast("long").alias("b"), "full_set")
+    rows = needed.union(pairs.select("tile", "a", "b", F.lit(None).cast("binary")))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile, held = None, {}
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("set_a"), batch.column("set_b")):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                merged = np.sort(np.concatenate([x, y]), kind="stable")
+            found = []
+            for at, a, b, full in zip(*(batch.column(k).to_pylist() for k in range(3)), batch.column(3)):
+                if at != tile:
+                    tile, held = at, {}
+                if b is None:
+                    held[a] = np.frombuffer(full.as_py(), np.uint64)
+                    continue
+                merged = np.sort(np.concatenate([held[a], held[b]]), kind="stable")
                 both = int(np.count_nonzero(merged[1:] == merged[:-1]))
-                keep.append(100 * both >= percent * (len(merged) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+                if 100 * both >= percent * (len(merged) - both):
+                    found.append((a, b))
+            yield pa.RecordBatch.from_arrays([pa.array([pair[k] for pair in found], pa.int64()) for k in range(2)], names=["a", "b"])
 
-    return pairs.join(one, "a").join(other, "b").select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long")
+    # A tile's sets come before its pairs.
+    return rows.repartition("tile").sortWithinPartitions("tile", F.col("b").asc_nulls_first()).mapInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -170,25 +183,30 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
         return (100 * F.least(x["size"], y["size"]) >= percent * F.greatest(x["size"], y["size"])) & (bits <= most)
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct()
-        return _confirm(pairs, sets, percent)
+        ends = F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")
+        blocks = [F.pmod(F.xxhash64(key), "blocks") for key in ("x.key", "y.key")]
+        tile = F.xxhash64("place", F.least(*blocks), F.greatest(*blocks))
+        return _confirm(pairs.groupBy(*ends).agg(F.min(tile).alias("tile")).checkpoint(), sets, percent)
 
     links = None
     for k in range(_ROUNDS + 1):
         now = members.withColumn("label", F.col("node.key")) if links is None else _with_labels(members, links).checkpoint()
         x = now.select("bucket", F.col("node").alias("x"), F.col("label").alias("x_label"))
         if k < _ROUNDS:
-            hub = now.groupBy("bucket").agg(F.min_by(F.struct("node", "label"), F.xxhash64("node.key", "bucket", F.lit(k))).alias("hub"))
-            y = hub.select("bucket", F.col("hub.node").alias("y"), F.col("hub.label").alias("y_label"))
+            hub = now.groupBy("bucket").agg(F.min_by(F.struct("node", "label"), F.xxhash64("node.key", "bucket", F.lit(k))).alias("hub"), F.ceil(F.count("*") / _TILE).alias("blocks"))
+            y = hub.select("bucket", F.col("hub.node").alias("y"), F.col("hub.label").alias("y_label"), F.col("bucket").alias("place"), "blocks")
         else:
             largest = now.groupBy("bucket", "label").agg(F.count("*").alias("n")).groupBy("bucket").agg(F.max_by("label", F.struct("n", "label")).alias("largest"))
-            y = now.join(largest, "bucket").where("label <> largest").select("bucket", F.col("node").alias("y"), F.col("label").alias("y_label"))
+            # Buckets with the same largest group share most members, and so the places of comparison.
+            blocks = now.join(largest, "bucket").groupBy("largest").agg(F.ceil(F.approx_count_distinct("node.key") / _TILE).alias("blocks"))
+            places = largest.join(blocks, "largest")
+            y = now.join(places, "bucket").where("label <> largest").select("bucket", F.col("node").alias("y"), F.col("label").alias("y_label"), F.col("largest").alias("place"), "blocks")
         near = (x["bucket"] == y["bucket"]) & (F.col("x_label") != F.col("y_label")) & alike(F.col("x"), F.col("y"))
         if k == _ROUNDS:
             # Of all buckets that two share, one gives the pair.
             x, y = (side.join(nodes.select(F.col("set_key").alias(f"{name}_key"), F.col("bands").alias(f"{name}_bands")), F.col(f"{name}.key") == F.col(f"{name}_key")) for side, name in ((x, "x"), (y, "y")))
             near &= F.array_min(F.array_intersect("x_bands", "y_bands")) == x["bucket"]
-        found = confirmed(x.join(y, near).select("x", "y")).checkpoint()
+        found = confirmed(x.join(y, near).select("x", "y", "place", "blocks")).checkpoint()
         links = found if links is None else links.union(found)
     groups = connected_components(links).toDF("set_key", "group")
 

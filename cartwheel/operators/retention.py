@@ -130,6 +130,57 @@ def pooled_retention(r: DataFrame) -> DataFrame:
     )
 
 
+def retention_by_brand_tier(d: DataFrame, directory: DataFrame) -> DataFrame:
+    """Day retention of buyers from their first purchase on, by the tier of its brand in
+    `directory` (brand, tier); NULL for brands without one.
+
+    Of equally early purchases the lowest brand counts, NULL last. A brand listed more than once
+    takes its lowest tier, so every buyer is in one cohort."""
+    bought = F.struct("event_time", F.col("brand").isNull().alias("_unbranded"), "brand", "dt")
+    buyers = (
+        d.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
+        .groupBy("user_id")
+        .agg(F.min(F.when(F.col("event_type") == "purchase", bought)).alias("_first"), F.collect_set("dt").alias("_days"))
+        .where(F.col("_first").isNotNull())
+        .select(F.col("_first.brand").alias("brand"), F.col("_first.dt").alias("cohort_date"), "_days")
+    )
+    tiers = directory.groupBy("brand").agg(F.min("tier").alias("tier"))
+    counts = (
+        buyers.join(tiers, "brand", "left")
+        .select("tier", "cohort_date", F.explode("_days").alias("_day"))
+        .where(F.col("_day") >= F.col("cohort_date"))
+        .groupBy("tier", "cohort_date", F.date_diff("_day", "cohort_date").alias("period"))
+        .agg(F.count(F.lit(1)).alias("retention_count"))
+    )
+    # Every buyer is active on the day of the first purchase.
+    size = F.max(F.when(F.col("period") == 0, F.col("retention_count"))).over(Window.partitionBy("tier", "cohort_date"))
+    return counts.withColumn("cohort_size", size).withColumn(
+        "retention_rate", (F.col("retention_count") / F.col("cohort_size")).cast("double")
+    )
+
+
+# Reference SQL (DuckDB): day retention of buyers by the tier of their first purchase's brand.
+RETENTION_BY_BRAND_TIER_SQL = f"""
+WITH d AS ({DETAIL_SQL}),
+active AS (SELECT * FROM d WHERE user_id IS NOT NULL AND event_time IS NOT NULL),
+firsts AS (
+    SELECT user_id, brand, dt AS cohort_date FROM active WHERE event_type = 'purchase'
+    QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY event_time, brand NULLS LAST) = 1
+),
+buyers AS (
+    SELECT user_id, tier, cohort_date FROM firsts
+    LEFT JOIN (SELECT brand, min(tier) AS tier FROM brand_directory GROUP BY brand) USING (brand)
+),
+sizes AS (SELECT tier, cohort_date, count(*)::BIGINT AS cohort_size FROM buyers GROUP BY ALL),
+counts AS (
+    SELECT tier, cohort_date, CAST(date_diff('day', cohort_date, dt) AS INTEGER) AS period,
+           count(DISTINCT user_id)::BIGINT AS retention_count
+    FROM buyers JOIN active USING (user_id) WHERE dt >= cohort_date GROUP BY ALL
+)
+SELECT c.tier, c.cohort_date, period, retention_count, cohort_size, retention_count / cohort_size AS retention_rate
+FROM counts c JOIN sizes s ON c.cohort_date = s.cohort_date AND c.tier IS NOT DISTINCT FROM s.tier
+"""
+
 # Reference SQL (DuckDB) over the default detail: user-days, cohorts and day-retention cells.
 RETENTION_CELLS_SQL = f"""
 WITH d AS ({DETAIL_SQL}),

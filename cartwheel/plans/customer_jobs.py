@@ -79,6 +79,13 @@ def pooled_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return rt.pooled_retention(retention_mart(spark, source_dir))
 
 
+def cohort_retention_by_brand_tier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which brand tier brings lasting customers: day retention of buyers by the tier of their
+    first purchase."""
+    events = _detail(spark, source_dir, ["user_id", "event_time", "event_type", "brand", "dt"])
+    return rt.retention_by_brand_tier(events, wh.read_input(spark, source_dir, "brand_directory"))
+
+
 def rfm_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """The RFM mart (recency, frequency, monetary per buyer), replaced and read back."""
     return wh.mart(

@@ -18,6 +18,7 @@ CASES = [
     (cj.weekly_view_cohorts, rt.WEEKLY_VIEW_COHORTS_SQL),
     (cj.monthly_buyer_cohorts, rt.MONTHLY_BUYER_COHORTS_SQL),
     (cj.pooled_retention, rt.POOLED_RETENTION_SQL),
+    (cj.cohort_retention_by_brand_tier, rt.RETENTION_BY_BRAND_TIER_SQL),
     (cj.rfm_metrics, rfm.RFM_METRICS_SQL),
     (cj.rfm_scores, rfm.RFM_SCORES_SQL),
     (cj.rfm_segments, rfm.RFM_SEGMENTS_SQL),

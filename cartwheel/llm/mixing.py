@@ -23,6 +23,7 @@ from cartwheel.llm.tables import documents, packed, unpacked
 from cartwheel.session import ensure_checkpoint_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
+_SALTS = 64
 
 
 def count_words(text: Column) -> Column:
@@ -70,7 +71,7 @@ def source_targets(sources: DataFrame, most: int) -> DataFrame:
     )
 
 
-def plan_mix(docs: DataFrame, seed: int = 42, most: int = 3, block_words: int = 16, shard_words: int = 1_000_000) -> DataFrame:
+def plan_mix(docs: DataFrame, seed: int = 42, most: int = 3, block_words: int = 16, shard_words: int = 50_000) -> DataFrame:
     """What the mix takes of each row of `docs` (doc_id, text, source).
 
     Sources in code point order, null last, weigh 1, 2, 3, 1, 2, 3, ... Returns doc_id, text_hash,
@@ -93,15 +94,24 @@ def plan_mix(docs: DataFrame, seed: int = 42, most: int = 3, block_words: int =
         "source_key", "source_size", "target", F.col("quota").alias("source_blocks")
     ).checkpoint()
 
-    shards = F.greatest(F.ceil(F.col("source_size") / shard_words), F.lit(1))
-    dealt = sized.join(sources, "source_key").withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text_hash"), shards))
-    quotas = apportion(
-        dealt.groupBy("source_key", "shard").agg(F.sum("size").alias("shard_size"), F.first("source_blocks").alias("source_blocks")),
-        ["source_key"], ["shard"], "shard_size", "source_blocks",
-    ).select("source_key", "shard", "shard_size", "quota")
-
-    line = Window.partitionBy("source_key", "shard").orderBy(F.xxhash64("doc_id", "text_hash", F.lit(seed)), "doc_id", "text_hash")
-    placed = dealt.withColumn("_end", F.sum("size").over(line.rowsBetween(Window.unboundedPreceding, 0))).join(quotas, ["source_key", "shard"])
+    # Every source is there once for each salt, so that a common one's documents meet it in many tasks.
+    salted = sources.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    salt = F.pmod(F.xxhash64("text_hash", "doc_id"), F.lit(_SALTS)).cast("int")
+    # Quotas go to regions of a thousand shards first, so no task ranks all shards of a source.
+    regions = F.greatest(F.ceil(F.col("source_size") / (1000 * shard_words)), F.lit(1))
+    shards = F.greatest(F.ceil(F.col("source_size") / regions / shard_words), F.lit(1))
+    dealt = sized.withColumn("salt", salt).join(salted, ["source_key", "salt"]).withColumns({
+        "region": F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text_hash"), regions),
+        "shard": F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id", "text_hash"), shards),
+    })
+    place = ["source_key", "region", "shard"]
+    sizes = dealt.groupBy(*place).agg(F.sum("size").alias("shard_size"), F.first("source_blocks").alias("source_blocks"))
+    by_region = sizes.groupBy("source_key", "region").agg(F.sum("shard_size").alias("region_size"), F.first("source_blocks").alias("source_blocks"))
+    by_region = apportion(by_region, ["source_key"], ["region"], "region_size", "source_blocks").select("source_key", "region", F.col("quota").alias("region_blocks"))
+    quotas = apportion(sizes.join(by_region, ["source_key", "region"]), ["source_key", "region"], ["shard"], "shard_size", "region_blocks").select(*place, "shard_size", "quota")
+
+    line = Window.partitionBy(*place).orderBy(F.xxhash64("doc_id", "text_hash", F.lit(seed)), "doc_id", "text_hash")
+    placed = dealt.withColumn("_end", F.sum("size").over(line.rowsBetween(Window.unboundedPreceding, 0))).join(quotas, place)
     there = F.greatest(F.ceil(F.col("shard_size") / block_words), F.lit(1))
     quota = F.least("quota", most * there)
     placed = placed.withColumns({"copies": F.floor(quota / there), "_run": quota % there, "_start": F.col("_end") - F.col("size")})

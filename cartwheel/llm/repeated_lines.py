@@ -1,28 +1,71 @@
-"""Removing passages of lines that occurred before.
+"""Removing passages that occurred before, wherever in a line they begin or end.
 
-Lines are hashed; blank ones are passed over. A gram is the shortest run of lines, from a given
-line on, with at least `gram_words` words. In every stretch of `window_words` words the gram with
-the smallest hash is chosen, so two copies of a passage of at least their sum of words always
-choose a gram in common. Each chosen gram is matched with its earliest occurrence, the match is
-extended line by line both ways, and the later lines are deleted. The earliest occurrence of any
-line always stays.
+Words are hashed. A gram is `gram_words` words in a row. In every stretch of `window_words` grams
+the one whose first word has the smallest hash is chosen (of equal ones the first), so two copies
+of a passage of at least the sum of both always choose a gram in common. Each chosen gram is
+matched with its earliest occurrence, the match is extended word by word both ways, and the later
+words are deleted.
 
-Every gram has one earliest occurrence, so the work grows with the lines, however often one of
+Chosen grams of a passage leave no gap, so it goes from the first to the last of them whatever
+their earliest occurrences are. The words around those, fewer than `window_words` on either side,
+go as far as they agree with the earliest occurrence of the gram next to them. Every deleted word
+has an earlier occurrence that stays.
+
+Every gram has one earliest occurrence, so the work grows with the words, however often one of
 them occurs. Everything is a DataFrame expression.
 
-Null and empty texts have no lines and stay as they are. Documents are in order of doc_id (null
+Null and empty texts have no words and stay as they are. Documents are in order of doc_id (null
 first), then of their text's hash; rows that repeat both id and text are one document and are
-treated alike. Texts that lose nothing keep their exact white space.
+treated alike. Texts that lose nothing keep their exact white space; where words were cut out, a
+line break stands if there was one among them, else a space.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartwheel.llm.mixing import WORD, count_words
 from cartwheel.llm.tables import documents, packed, unpacked
-from cartwheel.session import ensure_checkpoint_dir
+from cartwheel.session import new_run_dir
+
+_BLANKS = " \t\n\x0b\f\r"
+_BLANK = r"[\x20\x09-\x0D]"
+# A word with the white space after it, and before it at the start of a text.
+_PIECE = rf"(?:\A{_BLANK}++)?[^\x20\x09-\x0D]++{_BLANK}*+"
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value worked out once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _word_hashes(text: Column) -> Column:
+    return F.transform(F.split(F.btrim(text, F.lit(_BLANKS)), f"{_BLANK}+"), lambda x: F.hash(x))
+
+
+def _least_ahead(keys: Column, window: int, reach: int = 1) -> Column:
+    """For each key the least of the `window` keys from it on, given those of `reach` keys."""
+    if reach >= window:
+        return keys
+    step = min(reach, window - reach)
+    further = lambda k: F.zip_with(k, F.slice(k, step + 1, F.greatest(F.size(k), F.lit(1))), lambda a, b: F.least(a, b))
+    return _bound(keys, lambda k: _least_ahead(further(k), window, reach + step))
+
+
+def _chosen_grams(text: Column, gram_words: int, window_words: int) -> Column:
+    """The chosen grams of a text: n, the place of their first word, and gram, their hash."""
+
+    def choose(words: Column) -> Column:
+        # A word's place stands in the lower half of its key.
+        keys = F.transform(words, lambda x, k: F.shiftleft(x.cast("long"), 32).bitwiseOR(k.cast("long")))
+        least = _least_ahead(F.slice(keys, 1, F.greatest(F.size(words) - (gram_words - 1), F.lit(0))), window_words)
+        place = lambda key: key.bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")
+        gram = lambda key: F.struct(place(key).alias("n"), F.xxhash64(F.slice(words, place(key) + 1, gram_words)).alias("gram"))
+        return F.transform(F.array_distinct(least), gram)
+
+    return _bound(_word_hashes(text), choose)
 
 
 def _equal_run(a: Column, b: Column) -> Column:
@@ -31,71 +74,89 @@ def _equal_run(a: Column, b: Column) -> Column:
     return F.when(differs == 0, F.least(F.size(a), F.size(b))).otherwise(differs - 1).cast("int")
 
 
-def repeated_lines(docs: DataFrame, gram_words: int = 25, window_words: int = 25) -> DataFrame:
-    """Lines to delete: doc_id, text_hash, and `deleted`, their places (from 0) in the text."""
-    ensure_checkpoint_dir(docs.sparkSession)
-    line = lambda x, k: F.struct(F.xxhash64(x).alias("hash"), k.alias("place"), count_words(x).cast("int").alias("words"))
-    lines = (
-        docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.filter(F.transform(F.split("text", "\n"), line), lambda x: x["words"] > 0).alias("lines"))
-        .where(F.size("lines") > 0)
-        .dropDuplicates(["doc_id", "text_hash"])
-        .select(F.struct("doc_id", "text_hash").alias("doc"), "lines")
-        .checkpoint()
-    )
+def words_to_keep(docs: DataFrame, gram_words: int = 25, window_words: int = 25) -> DataFrame:
+    """What stays of the texts that lose words: doc_id, text_hash, `kept`, runs of places in the
+    text (from 0) in order, each from `from` to before `to`, and `rest`, the place from which on
+    all words stay."""
+    if not 1 <= window_words <= gram_words:
+        raise ValueError("window_words must be from 1 to gram_words, or chosen grams leave gaps")
+    spark = docs.sparkSession
+    texts = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc"), "text")
+
+    def written(rows: DataFrame, name: str) -> DataFrame:
+        path = new_run_dir(spark, name)
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    grams = written(texts.select("doc", F.inline(_chosen_grams(F.col("text"), gram_words, window_words))), "passage_grams")
+    # Earliest occurrences are written before they are joined, so that Spark can split the rows of
+    # a gram that occurs very often among tasks.
+    first = written(grams.groupBy("gram").agg(F.min(F.struct("doc", "n")).alias("first"), F.count("*").alias("times")).where("times > 1").drop("times"), "passage_firsts")
+    later = F.struct("doc", "n") != F.col("first")
+    # Between neighbours that continue the same match there is nothing to extend.
     in_text = Window.partitionBy("doc").orderBy("n")
-    # Where a line starts, in words; a run that starts within `reach` words is the shortest one
-    # with at least that many.
-    at = Window.partitionBy("doc").orderBy("start")
-    run = lambda reach: at.rangeBetween(0, reach - 1)
-    grams = (
-        lines.select("doc", F.posexplode("lines").alias("n", "line"))
-        .withColumn("start", F.sum("line.words").over(in_text) - F.col("line.words"))
-        .withColumn("gram", F.when(F.sum("line.words").over(run(gram_words)) >= gram_words, F.xxhash64(F.collect_list("line.hash").over(run(gram_words)))))
-        .where(F.col("gram").isNotNull())
-        .withColumn("least", F.min(F.struct("gram", "start")).over(run(window_words))["start"])
-        .withColumn("chosen", F.array_contains(F.collect_set("least").over(at.rangeBetween(1 - window_words, 0)), F.col("start")))
-        .where("chosen")
-        .select("doc", "n", "gram")
-        .checkpoint()
+    match = F.struct(F.col("first.doc").alias("doc"), (F.col("first.n") - F.col("n")).alias("shift"))
+    goes_on = lambda other: F.coalesce(other(match).over(in_text) == match, F.lit(False)) & (F.abs(other("n").over(in_text) - F.col("n")) <= gram_words)
+    matches = written(
+        grams.join(first, "gram").where(later).select("gram", "doc", "n", "first", (goes_on(F.lag) & goes_on(F.lead)).alias("inner")), "passage_matches"
+    )
+    edges = matches.where(~F.col("inner"))
+    # The words around the grams at the edges, and around their earliest occurrences.
+    places = edges.select("gram", "doc", "n").union(edges.select("gram", "first.doc", "first.n")).distinct()
+    asked = places.groupBy("doc").agg(F.collect_list(F.struct("gram", "n")).alias("places"))
+    most = window_words - 1
+    around = lambda words: lambda at: F.struct(
+        at["gram"].alias("gram"),
+        at["n"].alias("n"),
+        F.reverse(F.slice(words, F.greatest(at["n"] + 1 - most, F.lit(1)), F.least(at["n"], F.lit(most)))).alias("before"),
+        F.slice(words, at["n"] + 1 + gram_words, most).alias("after"),
     )
-    again = grams.groupBy("gram").agg(F.count("*").alias("times")).where(F.col("times") > 1).select("gram")
-    # The lines around a chosen gram, as far as the next chosen one can be.
-    hashes = F.transform("lines", lambda x: x["hash"])
-    reach = gram_words + window_words
-    around = (
-        grams.join(again, "gram").join(lines, "doc")
-        .select(
-            "gram", "doc", "n",
-            F.reverse(F.slice(hashes, F.greatest(F.col("n") + 1 - reach, F.lit(1)), F.least("n", F.lit(reach - 1)))).alias("before"),
-            F.slice(hashes, F.col("n") + 1, 2 * reach).alias("after"),
-        )
+    contexts = written(
+        texts.join(asked, "doc").select("doc", F.inline(_bound(_word_hashes(F.col("text")), lambda words: F.transform("places", around(words))))), "passage_contexts"
     )
-    first = around.groupBy("gram").agg(F.min(F.struct("doc", "n", "before", "after")).alias("first"))
-    matches = around.join(first, "gram").where((F.col("doc") != F.col("first.doc")) | (F.col("n") != F.col("first.n")))
-    spans = matches.select(
+    earliest = written(contexts.groupBy("gram").agg(F.min(F.struct("doc", "n", "before", "after")).alias("first")), "passage_edges")
+    extended = contexts.join(earliest, "gram").where(F.struct("doc", "n") != F.struct("first.doc", "first.n")).select(
         "doc",
         (F.col("n") - _equal_run(F.col("before"), F.col("first.before"))).alias("from"),
-        (F.col("n") + _equal_run(F.col("after"), F.col("first.after"))).alias("to"),
+        (F.col("n") + gram_words + _equal_run(F.col("after"), F.col("first.after"))).alias("to"),
+    )
+    spans = extended.union(matches.where("inner").select("doc", "n", F.col("n") + gram_words))
+    earlier = Window.partitionBy("doc").orderBy("from", "to").rowsBetween(Window.unboundedPreceding, -1)
+    kept = F.when(F.col("from") > F.col("reached"), F.struct(F.col("reached").alias("from"), F.col("from").alias("to")))
+    return (
+        spans.withColumn("reached", F.coalesce(F.max("to").over(earlier), F.lit(0)))
+        .groupBy("doc").agg(F.array_sort(F.collect_list(kept)).alias("kept"), F.max("to").alias("rest"))
+        .select("doc.doc_id", "doc.text_hash", "kept", "rest")
     )
-    deleted = spans.select("doc", F.explode(F.sequence("from", F.col("to") - 1)).alias("n")).groupBy("doc").agg(F.collect_set("n").alias("n"))
-    # From numbers of non-blank lines to places in the text.
-    place = F.transform(F.array(F.transform("lines", lambda x: x["place"])), lambda p: F.transform("n", lambda k: F.get(p, k)))[0]
-    return deleted.join(lines, "doc").select("doc.doc_id", "doc.text_hash", place.alias("deleted"))
+
+
+def _cut(pieces: Column) -> Column:
+    """The text that is left of `pieces`, and how many of them are gone."""
+    join = lambda start, end: F.array_join(F.slice(pieces, start + 1, end - start), "")
+
+    def joined(runs: Column) -> Column:
+        def run(r: Column, k: Column) -> Column:
+            last = F.get(runs, k - 1)["to"] - 1
+            between = F.when(k == 0, "").when(F.contains(join(last, r["from"]), F.lit("\n")), "\n").otherwise(" ")
+            return F.concat(between, F.rtrim(join(r["from"], r["to"]), F.lit(_BLANKS)))
+
+        left = F.aggregate(runs, F.lit(0), lambda n, r: n + r["to"] - r["from"])
+        return F.struct(F.array_join(F.transform(runs, run), "").alias("text"), (F.size(pieces) - left).cast("int").alias("gone"))
+
+    end = F.array(F.struct(F.col("rest").alias("from"), F.size(pieces).alias("to")))
+    return _bound(F.filter(F.concat("kept", end), lambda r: r["to"] > r["from"]), joined)
 
 
 def without_repeated_lines(docs: DataFrame, **options: int) -> DataFrame:
-    """`docs` with the lines deleted from its texts, and `lines_deleted`, how many. A text that
-    loses all its lines becomes empty."""
-    found = repeated_lines(docs, **options).select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "deleted")
+    """`docs` without the passages that occurred before, and `words_deleted`, how many words each
+    text lost. A text that loses all its words becomes empty."""
+    found = words_to_keep(docs, **options).select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "kept", "rest")
     joined = packed(docs).join(found, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")), "left")
-    # The lines are bound to a name once, not split anew for each line.
-    kept = lambda lines: F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "deleted"), lambda k: F.get(lines, k))
-    left = F.array_join(F.transform(F.array(F.split("row.text", "\n")), kept)[0], "\n")
-    cut = joined.withColumn("left", F.when(F.col("deleted").isNotNull(), left))
-    text = F.when(F.col("deleted").isNull(), F.col("row.text")).when(F.col("left").rlike(WORD), F.col("left")).otherwise("")
-    return cut.select(*unpacked(docs, text), F.coalesce(F.size("deleted"), F.lit(0)).alias("lines_deleted"))
+    cut = joined.withColumn("left", F.when(F.col("rest").isNotNull(), _bound(F.regexp_extract_all("row.text", F.lit(_PIECE), F.lit(0)), _cut)))
+    text = F.when(F.col("left").isNull(), F.col("row.text")).otherwise(F.col("left.text"))
+    return cut.select(*unpacked(docs, text), F.coalesce("left.gone", F.lit(0)).alias("words_deleted"))
 
 
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document without the passages that occurred before it: doc_id, text, lines_deleted."""
+    """Every document without the passages that occurred before it: doc_id, text, words_deleted."""
     return without_repeated_lines(documents(spark, sf_dir).select("doc_id", "text"))

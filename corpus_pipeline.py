@@ -23,7 +23,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occurred before; a document with nothing left goes."""
     left = repeated_lines.without_repeated_lines(docs)
-    return left.where((F.col("lines_deleted") == 0) | (F.col("text") != "")).select(*docs.columns)
+    return left.where((F.col("words_deleted") == 0) | (F.col("text") != "")).select(*docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -93,11 +93,11 @@ def test_highest_quotients_match_one_by_one(spark):
         assert got == exp
 
 
-def test_repeated_passages_go_and_no_line_is_lost(corpus, corpus_rows):
+def test_repeated_passages_go_and_no_word_is_lost(corpus, corpus_rows):
     got = repeated_lines.without_repeated_lines(corpus).collect()
     lines = lambda text: [x for x in (text or "").split("\n") if words(x)]
     assert len(got) == len(corpus_rows)
-    assert {x for r in got for x in lines(r.text)} == {x for r in corpus_rows for x in lines(r[1])}
+    assert {x for r in got for x in WORD.findall(r.text or "")} == {x for r in corpus_rows for x in WORD.findall(r[1] or "")}
     seen, rows = set(), {}
     for r in got:
         rows[r.doc_id, r.text] = lines(r.text)  # rows that repeat are one document
@@ -109,8 +109,34 @@ def test_repeated_passages_go_and_no_line_is_lost(corpus, corpus_rows):
                     seen.add(tuple(text[a:b]))
                     break
     before = {(r[0], r[1]) for r in corpus_rows}
-    assert all((r.doc_id, r.text) in before for r in got if not r.lines_deleted)
-    assert any(r.lines_deleted for r in got)
+    assert all((r.doc_id, r.text) in before for r in got if not r.words_deleted)
+    assert any(r.words_deleted for r in got)
+
+
+def test_words_go_only_and_always_where_they_repeat(corpus, corpus_rows):
+    """Only runs of 25 words that occurred before may go; none of 50 may stay whole."""
+    kept = {(r.doc_id, r.text_hash): r for r in repeated_lines.words_to_keep(corpus).collect()}
+    docs = corpus.select("doc_id", "text", F.xxhash64("text").alias("h")).where("text is not null").distinct().collect()
+    seen = {25: set(), 50: set()}
+    for d in sorted(docs, key=lambda d: (d.doc_id is not None, d.doc_id or 0, d.h)):
+        text, r = WORD.findall(d.text), kept.get((d.doc_id, d.h))
+        stays = set(range(len(text))) if r is None else {k for a, b in [*r.kept, (r.rest, len(text))] for k in range(a, b)}
+        may_go = set()
+        for size, runs in seen.items():
+            for k in range(len(text) - size + 1):
+                run = tuple(text[k : k + size])
+                if run in runs:
+                    may_go |= set(range(k, k + size))
+                    assert size < 50 or not stays.issuperset(range(k, k + size))
+                runs.add(run)
+        assert stays | may_go == set(range(len(text)))
+
+
+def test_passage_inside_lines_goes(spark):
+    passage = " ".join(f"p{k}" for k in range(51))
+    rows = [(1, f"one two {passage} three\nfour"), (2, f"  five\tsix {passage} seven  eight\nnine"), (3, f"ten {passage.replace(' p30 ', chr(10) + 'p30 ')} eleven")]
+    got = repeated_lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got)) == [(1, rows[0][1], 0), (2, "  five\tsix seven  eight\nnine", 51), (3, "ten\neleven", 51)]
 
 
 def test_fingerprints_follow_the_next_document(corpus_rows, corpus):

@@ -188,6 +188,16 @@ def test_language_model_base_and_gain(corpus, corpus_rows):
     assert sum(r.score for r in got) > sum(r.base_score for r in got)
 
 
+def test_unseen_words_share_what_new_words_have(spark):
+    # Made-up words; the last two texts are not learned from.
+    known = [f"{a}{b}{c}" for a in ("ka", "lo", "mi") for b in ("ten", "sur", "bra") for c in ("vo", "ne", "du")]
+    texts = ["the " * 300, *[" ".join(known)] * 2, known[0], "zqxjkvw"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in pitman_yor.score_texts(rows, F.col("doc_id") < 3, context_share=20, sent_share=20).collect()}
+    assert got[4].score < got[3].score - 3
+    assert got[3].unseen_score == 0 > got[4].unseen_score > got[4].score
+
+
 def test_quality_on_held_out_labels(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     scores = quality.quality_scores(spark, root).where("held_out").join(spark.read.parquet(f"{root}/labels.parquet"), "doc_id").collect()

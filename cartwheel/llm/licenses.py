@@ -5,6 +5,9 @@ of anchors in the order of both is kept, and the gaps between them are aligned i
 Coverage is the share of a template's words that are aligned. Only stretches that hold enough of
 a template's words at all are aligned, which can't lose a notice.
 
+Many notices differ in a word or two only: a name, a version, a condition. Such telling words must
+be the same in the notice as in the template, all of them and no others, in the same order.
+
 Words are runs of letters and digits, without regard to case and punctuation. Null and empty
 texts hold no notices. Rows that repeat are scanned each.
 """
@@ -22,21 +25,34 @@ from pyspark.sql import DataFrame, SparkSession
 from cartwheel.llm.tables import documents
 from cartwheel.llm.wordhash import LOWER, span_hashes, text_bytes, word_bounds
 
-# Short forms of common licence notices, by SPDX identifier.
+_CONDITIONS = {"": "", "-NC": "-NonCommercial", "-ND": "-NoDerivatives", "-SA": "-ShareAlike", "-NC-SA": "-NonCommercial-ShareAlike", "-NC-ND": "-NonCommercial-NoDerivatives"}
+_GNU = [
+    ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("AGPL-3.0", "Affero General", "3"),
+    ("LGPL-2.0", "Library General", "2"), ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"),
+]
+# Short forms of common licence notices, by SPDX identifier. "The BSD License" may be any of several.
 TEMPLATES = [
+    ("Apache-1.1", "Licensed under the Apache License, Version 1.1"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Licensed under the MIT License"),
+    *((name, f"{how} under the {title} License") for how in ("Released", "Licensed") for name, title in [
+        ("MIT", "MIT"), ("ISC", "ISC"), ("LicenseRef-BSD", "BSD"), ("BSD-2-Clause", "BSD 2-Clause"), ("BSD-3-Clause", "BSD 3-Clause"),
+    ]),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0", "it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    *((name, f"This work is licensed under the GNU {title} Public License, version {version}") for name, title, version in _GNU),
+    *((name, f"it under the terms of the GNU {title} Public License as published by the Free Software Foundation, either version {version} of the License") for name, title, version in _GNU),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
+    *((f"CC-BY{short}-{version}", text) for version in ("1.0", "2.0", "2.5", "3.0", "4.0") for short, long in _CONDITIONS.items() for text in (
+        f"Licensed under CC BY{short} {version}", f"This work is licensed under a Creative Commons Attribution{long} {version} International License",
+    )),
 ]
+# Words that tell notices apart.
+TELLING = (
+    "apache mit isc bsd gnu affero lesser library mozilla eclipse cc creative commons attribution nc nd sa noncommercial noderivatives noderivs "
+    "sharealike non commercial no derivatives derivs derivative share alike 0 1 2 3 4 5 6 7 8 9"
+)
 _BYTES = np.arange(256)
 _BETWEEN = ~(((_BYTES >= 48) & (_BYTES <= 57)) | ((_BYTES >= 65) & (_BYTES <= 90)) | ((_BYTES >= 97) & (_BYTES <= 122)) | (_BYTES >= 128))
 
@@ -89,10 +105,12 @@ def patience_align(text: Sequence[int], template: Sequence[int]) -> list[tuple[i
 def find_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, coverage: float = 0.8) -> DataFrame:
     """Licence notices in `docs` (doc_id, text): doc_id, license, coverage of its best template,
     and the notice's first_word and last_word in the text (from 0). One row for every place that
-    holds at least `coverage` of a template; of overlapping finds the fullest, then that of
+    holds at least `coverage` of a template, and its telling words; of overlapping finds the fullest, then that of
     most words, then the tightest."""
     hashes, rows = plain_words(pa.array([text for _, text in templates]))
-    known = [(name, hashes[a:b]) for (name, _), a, b in zip(templates, rows, rows[1:])]
+    telling = set(plain_words(pa.array([TELLING]))[0].tolist())
+    tells = lambda words: [w for w in words.tolist() if w in telling]
+    known = [(name, hashes[a:b], tells(hashes[a:b])) for (name, _), a, b in zip(templates, rows, rows[1:])]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = np.unique(hashes)
@@ -106,7 +124,10 @@ def find_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLA
                 number = np.where(vocabulary[number] == words, number, -1)
                 ids = some.column(0).to_pylist()
                 finds: dict[int, list] = {}
-                for name, template in known:
+                here = set(vocabulary[np.unique(number[number >= 0])].tolist())
+                for name, template, told in known:
+                    if not here.issuperset(told):
+                        continue
                     wanted = np.zeros(len(vocabulary) + 1, bool)
                     wanted[np.searchsorted(vocabulary, template)] = True
                     size = len(template)
@@ -122,7 +143,7 @@ def find_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLA
                             if hi - lo < coverage * size:
                                 continue
                             pairs = patience_align(words[lo:hi].tolist(), template.tolist())
-                            if len(pairs) >= coverage * size:
+                            if len(pairs) >= coverage * size and (not told or tells(words[lo + pairs[0][0] : lo + pairs[-1][0] + 1]) == told):
                                 first = lo - int(bounds[doc])
                                 finds.setdefault(doc, []).append((len(pairs) / size, len(pairs), first + pairs[0][0], first + pairs[-1][0], name))
                 for doc, found in finds.items():

@@ -177,6 +177,23 @@ def test_licenses_are_found_in_place(spark, corpus):
     assert licenses.find_licenses(corpus).count() == 0
 
 
+def test_licenses_that_differ_in_a_word(spark):
+    gnu = "it under the terms of the GNU {} Public License as published by the Free Software Foundation; either version {} of the License, or any later version"
+    cases = [
+        ("Licensed under the BSD License", "LicenseRef-BSD"), ("Licensed under the Foo License", None), ("Licensed under the MIT License", "MIT"),
+        ("Licensed under CC BY 4.0", "CC-BY-4.0"), ("Licensed under CC BY-NC 4.0", "CC-BY-NC-4.0"), ("Licensed under CC BY-SA 3.0", "CC-BY-SA-3.0"),
+        ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", "CC-BY-NC-4.0"),
+        ("This work by A. B. is licensed under a Creative Commons Attribution 4.0 International License", "CC-BY-4.0"),
+        (gnu.format("General", 2), "GPL-2.0"), (gnu.format("General", 3), "GPL-3.0"), (gnu.format("Lesser General", 2.1), "LGPL-2.1"),
+        ("This work is licensed under the GNU General Public License, version 2", "GPL-2.0"),
+        ("This work is licensed under the GNU Lesser General Public License, version 2.1", "LGPL-2.1"),
+    ]
+    for around in ("", "some words "):
+        docs = spark.createDataFrame([(k, around + text + " " + around) for k, (text, _) in enumerate(cases)], "doc_id long, text string")
+        got = sorted((r.doc_id, r.license) for r in licenses.find_licenses(docs).collect())
+        assert got == [(k, name) for k, (_, name) in enumerate(cases) if name]
+
+
 def test_language_model_base_and_gain(corpus, corpus_rows):
     got = pitman_yor.score_texts(corpus, F.col("doc_id") % 3 != 0, context_share=50, sent_share=200).collect()
     count = Counter(w for r in corpus_rows if r[0] is not None and r[0] % 3 for w in [*words(r[1]), None])

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm.tables import documents, labels
-from cartwheel.llm.wordhash import mix, span_hashes, text_bytes, word_bounds
+from cartwheel.llm.wordhash import mix, slices, span_hashes, text_bytes, word_bounds
 from cartwheel.session import ensure_checkpoint_dir
 
 STATISTICS = [
@@ -48,8 +48,10 @@ def text_statistics(column: pa.Array) -> np.ndarray:
     words = np.diff(rows).astype(float)
 
     def per_text(values: np.ndarray, at: np.ndarray) -> np.ndarray:
-        sums = np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
-        return (sums[at[1:]] - sums[at[:-1]]).astype(float)
+        out, full = np.zeros(len(at) - 1), np.flatnonzero(at[1:] > at[:-1])
+        if len(full):
+            out[full] = np.add.reduceat(values, at[full], dtype=np.int64)
+        return out
 
     upper = _UPPER[data]
     # Capital Latin letters with accents are the byte C3 followed by 80 to 9E.
@@ -70,8 +72,8 @@ def text_statistics(column: pa.Array) -> np.ndarray:
     fresh = np.ones(len(keys), bool)
     fresh[1:] = keys[1:] != keys[:-1]
     distinct = np.bincount((keys[fresh] >> np.uint64(40)).astype(np.int64), minlength=n).astype(float)
-    letter_sums = np.concatenate([[0], np.cumsum(letter, dtype=np.int64)])
-    bare = letter_sums[ends] == letter_sums[starts]
+    # The white space up to the next word holds no letters.
+    bare = ~np.logical_or.reduceat(letter, starts) if len(starts) else np.zeros(0, bool)
     last = data[ends - 1] if len(ends) else data[:0]
     odd_end = _SYMBOL[last] & ~_STOP[last]
     lines = per_text(data == 10, bounds) + 1
@@ -94,7 +96,7 @@ def text_statistics(column: pa.Array) -> np.ndarray:
 
 def _with_statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        stats = text_statistics(batch.column(1))
+        stats = np.concatenate([np.zeros((0, len(STATISTICS))), *(text_statistics(part.column(1)) for part in slices(batch, 1))])
         values = pa.FixedSizeListArray.from_arrays(pa.array(stats.ravel()), len(STATISTICS))
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), values.cast(pa.list_(pa.float64()))], names=["doc_id", "stats"]
@@ -220,7 +222,8 @@ def keep_good(
 
     def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(model.score(text_statistics(batch.column("text")), softness) >= least))
+            for part in slices(batch, "text"):
+                yield part.filter(pa.array(model.score(text_statistics(part.column("text")), softness) >= least))
 
     return docs.mapInArrow(good, docs.schema)
 

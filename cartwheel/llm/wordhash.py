@@ -8,8 +8,11 @@ hashes agree between tasks, machines and runs.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -42,6 +45,18 @@ def _powers(base: int, n: int) -> np.ndarray:
 _UP, _DOWN = _powers(_BASE, _STRETCH), _powers(_INVERSE, _STRETCH)
 
 
+def slices(batch: pa.RecordBatch, column: int | str, most: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+    """`batch` in runs of rows whose texts in `column` hold at most `most` bytes together; a
+    longer text comes alone."""
+    texts = batch.column(column)
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    at = 0
+    while at < len(batch):
+        to = max(int(np.searchsorted(ends, (ends[at - 1] if at else 0) + most, side="right")), at + 1)
+        yield batch.slice(at, to - at)
+        at = to
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string column without gaps, and each row's bounds in them (one more
     than the rows). A null reads as an empty text."""

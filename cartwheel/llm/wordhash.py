@@ -58,13 +58,13 @@ def slices(batch: pa.RecordBatch, column: int | str, most: int = 1 << 21) -> Ite
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of a string column without gaps, and each row's bounds in them (one more
+    """The bytes (UTF-8) of a string column without gaps, and each row's bounds in them (one more
     than the rows). A null reads as an empty text."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
+    column = column.cast(pa.large_binary())
     if column.null_count:
-        column = column.fill_null("")
-    column = column.cast(pa.large_string())
+        column = column.fill_null(b"")
     if len(column) == 0:
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     _, offsets, data = column.buffers()
@@ -94,6 +94,18 @@ def word_bounds(data: np.ndarray, bounds: np.ndarray, between: np.ndarray = _SPA
     return starts, ends, np.searchsorted(starts, bounds)
 
 
+def byte_sums(data: np.ndarray) -> np.ndarray:
+    """Running sums over at most 2**20 bytes, from which span_sums takes the hash of any span."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * _UP[: len(data)], out=sums[1:])
+    return sums
+
+
+def span_sums(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A polynomial over the bytes of each span, not yet mixed."""
+    return (sums[ends] - sums[starts]) * _DOWN[starts]
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of the bytes of each span; spans are in order and do not overlap."""
     out = np.zeros(len(starts), np.uint64)
@@ -110,11 +122,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
             out[at] = folded
             at += 1
             continue
-        part = _BYTE_VALUES[data[lo : ends[to - 1]]]
-        sums = np.zeros(len(part) + 1, np.uint64)
-        np.cumsum(part * _UP[: len(part)], out=sums[1:])
-        s, e = starts[at:to] - lo, ends[at:to] - lo
-        out[at:to] = (sums[e] - sums[s]) * _DOWN[s]
+        out[at:to] = span_sums(byte_sums(data[lo : ends[to - 1]]), starts[at:to] - lo, ends[at:to] - lo)
         at = to
     return mix(out)
 

@@ -141,6 +141,25 @@ def cleaning_summary(raw: DataFrame, max_events: int = DEFAULT_MAX_EVENTS) -> Da
     )
 
 
+def monthly_cleaning_summary(raw: DataFrame, max_events: int = DEFAULT_MAX_EVENTS) -> DataFrame:
+    """What cleaning all months together removes from each month's file: dt_month, rows_read,
+    copies_removed, bot_rows_removed, rows_kept. Of equal rows the one from the earliest month stays.
+
+    Sessions are counted by month, so no row is joined to find bots."""
+    kept = raw.groupBy(*EVENT_COLUMNS).agg(F.min("dt_month").alias("dt_month"))
+    sessions = kept.groupBy("user_session", "dt_month").agg(F.count(F.lit(1)).alias("n"))
+    sizes = sessions.groupBy("user_session").agg(F.sum("n").alias("size"), F.collect_list(F.struct("dt_month", "n")).alias("months"))
+    bot = F.col("user_session").isNotNull() & (F.col("size") > max_events)
+    months = sizes.select(bot.alias("bot"), F.inline("months")).groupBy("dt_month").agg(
+        F.sum(F.when(F.col("bot"), F.col("n")).otherwise(0)).alias("bots"), F.sum(F.when(~F.col("bot"), F.col("n")).otherwise(0)).alias("good")
+    )
+    read = raw.groupBy("dt_month").agg(F.count(F.lit(1)).alias("rows_read"))
+    bots, good = F.coalesce("bots", F.lit(0)), F.coalesce("good", F.lit(0))
+    return read.join(months, "dt_month", "left").select(
+        "dt_month", "rows_read", (F.col("rows_read") - bots - good).alias("copies_removed"), bots.alias("bot_rows_removed"), good.alias("rows_kept")
+    )
+
+
 # DuckDB expression of the strict event time parse, over a column named event_time.
 EVENT_TIME_SQL = (
     r"CASE WHEN regexp_full_match(event_time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} UTC') "
@@ -204,3 +223,19 @@ DETAIL_DAY_COUNTS_SQL = f"""
 WITH d AS ({DETAIL_SQL})
 SELECT dt, count(*)::BIGINT AS rows FROM d GROUP BY dt
 """
+
+# Reference SQL (DuckDB) for what cleaning removed from each month.
+MONTHLY_CLEANING_SUMMARY_SQL = """
+WITH k AS (
+    SELECT min(dt_month) AS dt_month, user_session FROM shop_events
+    GROUP BY event_time, event_type, product_id, category_id, category_code, brand, price, user_id, user_session
+),
+m AS (
+    SELECT dt_month, count(*) FILTER (user_session IS NOT NULL AND size > 500) AS bots, count(*) AS n
+    FROM (SELECT *, count(*) OVER (PARTITION BY user_session) AS size FROM k) GROUP BY dt_month
+),
+r AS (SELECT dt_month, count(*) AS n FROM shop_events GROUP BY dt_month)
+SELECT dt_month, r.n::BIGINT AS rows_read, (r.n - coalesce(m.n, 0))::BIGINT AS copies_removed,
+       coalesce(bots, 0)::BIGINT AS bot_rows_removed, (coalesce(m.n, 0) - coalesce(bots, 0))::BIGINT AS rows_kept
+FROM r LEFT JOIN m USING (dt_month)
+"""

@@ -6,12 +6,15 @@ run can fail fast on `passed = false` without collecting any mart.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import functools
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.operators.funnel import FUNNEL_STATS_MART_SQL
-from cartwheel.operators.retention import RETENTION_MART_SQL
-from cartwheel.operators.rfm import RFM_METRICS_SQL
+from cartwheel.operators.retention import COHORT_RETENTION_SQL, RETENTION_MART_SQL
+from cartwheel.operators.rfm import RFM_METRICS_SQL, RFM_SEGMENTS_SQL
+from cartwheel.schemas import STAGES
 
 
 def mart_previews(m: DataFrame, r: DataFrame, seg: DataFrame, max_period: int = 7) -> dict[str, DataFrame]:
@@ -24,6 +27,31 @@ def mart_previews(m: DataFrame, r: DataFrame, seg: DataFrame, max_period: int =
     }
 
 
+def mart_preview(m: DataFrame | None, r: DataFrame | None, seg: DataFrame | None) -> DataFrame | None:
+    """The marts at a glance, one row for each line of a report: section, position, name, period,
+    sessions, users, rate. Shows the overall funnel by stage, the first 10 retention rows of periods 0
+    and 1, and buyers by segment. A mart that is None has no lines; without any there is no preview."""
+    columns = {"name": "string", "period": "int", "sessions": "long", "users": "long", "rate": "double"}
+
+    def section(title: str, rows: DataFrame, order: list[Column], most: int | None = None, **values: Column) -> DataFrame:
+        cells = [values.get(c, F.lit(None)).cast(t).alias(c) for c, t in columns.items()]
+        rows = rows.orderBy(*order).limit(most) if most else rows
+        return rows.select(F.lit(title).alias("section"), F.row_number().over(Window.orderBy(*order)).alias("position"), *cells)
+
+    sections = []
+    if m is not None:
+        stage = F.array_position(F.array(*map(F.lit, STAGES)), F.col("event_type"))
+        rows = m.where(F.col("dimension") == "global")
+        sections.append(section("funnel", rows, [stage], name=F.col("event_type"), sessions=F.col("session_count"), users=F.col("user_count")))
+    if r is not None:
+        values = {"name": F.date_format("cohort_date", "yyyy-MM-dd"), "period": F.col("period"), "users": F.col("retention_count"), "rate": F.col("retention_rate")}
+        sections.append(section("retention", r.where("period in (0, 1)"), [F.col("cohort_date"), F.col("period")], 10, **values))
+    if seg is not None:
+        rows = seg.groupBy("rfm_segment").agg(F.count(F.lit(1)).alias("n"))
+        sections.append(section("rfm", rows, [F.desc("n"), F.col("rfm_segment")], name=F.col("rfm_segment"), users=F.col("n")))
+    return functools.reduce(DataFrame.union, sections) if sections else None
+
+
 def reconcile_marts(m: DataFrame, r: DataFrame, rfm: DataFrame) -> DataFrame:
     """check, expected, actual, passed for: funnel_buyers_vs_rfm (purchasing users of the
     global funnel row against RFM rows), day0_rate_not_one (period-0 retention rows whose rate
@@ -75,3 +103,17 @@ SELECT "check", expected::BIGINT AS expected, actual::BIGINT AS actual, expected
     UNION ALL SELECT 'empty_marts', 0, empties FROM x
 )
 """
+
+# Reference SQL (DuckDB) for the preview of the marts.
+MART_PREVIEW_SQL = f"""
+WITH m AS ({FUNNEL_STATS_MART_SQL}), r AS ({COHORT_RETENTION_SQL}), s AS ({RFM_SEGMENTS_SQL}),
+head AS (SELECT * FROM r WHERE period IN (0, 1) ORDER BY cohort_date, period LIMIT 10),
+n AS (SELECT rfm_segment, count(*)::BIGINT AS users FROM s GROUP BY rfm_segment)
+SELECT 'funnel' AS section,
+       row_number() OVER (ORDER BY list_position(['view', 'cart', 'purchase'], event_type))::INTEGER AS position,
+       event_type AS name, NULL::INTEGER AS period, session_count AS sessions, user_count AS users, NULL::DOUBLE AS rate
+FROM m WHERE dimension = 'global'
+UNION ALL SELECT 'retention', row_number() OVER (ORDER BY cohort_date, period)::INTEGER,
+       strftime(cohort_date, '%Y-%m-%d'), period, NULL, retention_count, retention_rate FROM head
+UNION ALL SELECT 'rfm', row_number() OVER (ORDER BY users DESC, rfm_segment)::INTEGER, rfm_segment, NULL, NULL, users, NULL FROM n
+"""

@@ -27,6 +27,11 @@ def cleaning_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return cl.cleaning_summary(wh.shop_events(spark, source_dir), 500)
 
 
+def monthly_cleaning_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What cleaning all months together removed from each month's file."""
+    return cl.monthly_cleaning_summary(wh.shop_events(spark, source_dir), 500)
+
+
 def detail_day_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows per day of the detail table (NULL day as one row)."""
     return wh.detail(spark, source_dir).groupBy("dt").agg(F.count(F.lit(1)).alias("rows"))

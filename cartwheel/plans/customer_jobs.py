@@ -129,7 +129,7 @@ def rfm_segments8(spark: SparkSession, source_dir: str) -> DataFrame:
     """The eight-segment serving RFM table, exported as headered CSV for serving."""
     seg = rfm_segments8_table(spark, source_dir)
     key = wh.fingerprint(spark, wh.table_path(source_dir, "shop_events"), "user_rfm8")
-    export_csv(seg, work_dir(spark, "serving", key, "user_rfm"))
+    export_csv(seg, work_dir(spark, "serving", key, "user_rfm"), force=True)
     return seg
 
 

@@ -33,7 +33,7 @@ def funnel_stats_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     and export it as headered CSV for the serving layer."""
     m = funnel_mart(spark, source_dir)
     key = wh.fingerprint(spark, wh.table_path(source_dir, "shop_events"), "funnel_stats")
-    export_csv(m, work_dir(spark, "serving", key, "funnel_stats"))
+    export_csv(m, work_dir(spark, "serving", key, "funnel_stats"), force=True)
     return m
 
 

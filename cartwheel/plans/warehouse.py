@@ -106,7 +106,7 @@ def detail(spark: SparkSession, source_dir: str, max_events: int = 500) -> DataF
     return materialize(
         spark,
         source_dir,
-        "detail",
+        f"detail/up_to_{max_events}_events",
         lambda: build_detail(shop_events(spark, source_dir), max_events=max_events),
         write_detail,
         read_detail,

@@ -25,7 +25,7 @@ from cartwheel.schemas import DETAIL_SCHEMA, MART_SCHEMAS
 from cartwheel.session import dynamic_overwrite
 
 
-# Serving CSV: a header, NULL as an empty field, an empty string quoted, ISO dates, UTC
+# Serving CSV: a header, NULL as an empty field, an empty string quoted, quotes doubled, ISO dates, UTC
 # times, and values kept exactly (no trimming of leading or trailing spaces).
 # Stands for NULL where a CSV reader must tell an empty field from a quoted empty string.
 CSV_NULL = "\u0001NULL\u0001"
@@ -33,6 +33,7 @@ SERVING_CSV_OPTIONS = {
     "header": True,
     "nullValue": "",
     "emptyValue": '""',
+    "escape": '"',
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss",
     "timeZone": "UTC",
@@ -40,6 +41,10 @@ SERVING_CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Reading such files: with an empty NULL marker the reader would take a quoted empty string for NULL
+# too.
+EXACT_CSV_OPTIONS = SERVING_CSV_OPTIONS | {"emptyValue": "", "nullValue": CSV_NULL, "mode": "PERMISSIVE"}
+
 
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -130,9 +135,7 @@ def read_serving(spark: SparkSession, path: str, mart: str | T.StructType) -> Da
     schema = MART_SCHEMAS[mart] if isinstance(mart, str) else mart
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    # With an empty NULL marker the reader would take a quoted empty string for NULL too.
-    opts = SERVING_CSV_OPTIONS | {"emptyValue": "", "nullValue": CSV_NULL}
-    return spark.read.schema(schema).options(**opts).option("mode", "PERMISSIVE").csv(path)
+    return spark.read.schema(schema).options(**EXACT_CSV_OPTIONS).csv(path)
 
 
 def write_report(df: DataFrame, path: str, fmt: str = "csv") -> None:

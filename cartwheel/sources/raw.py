@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.schemas import EVENT_COLUMNS, RAW_EVENT_SCHEMA, RAW_LAYER_SCHEMA
+from cartwheel.sources.layers import EXACT_CSV_OPTIONS
 
 
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     """Headered raw event CSV (a file, a folder, a glob, or a `dt_month=` partitioned folder)
-    with the nine-column schema. An empty field is NULL."""
-    return spark.read.csv(path, header=True, schema=RAW_EVENT_SCHEMA, mode="PERMISSIVE")
+    with the nine-column schema. An empty field is NULL, a pair of quotes an empty text, and spaces
+    stay."""
+    return spark.read.schema(RAW_EVENT_SCHEMA).options(**EXACT_CSV_OPTIONS).csv(path)
 
 
 def read_raw_layer(spark: SparkSession, path: str, months: list[str] | None = None) -> DataFrame:

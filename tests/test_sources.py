@@ -42,8 +42,7 @@ def test_raw_csv_round_trip(spark):
     got = read_raw_csv(spark, path)
     assert "dt_month" in got.columns
     back = sorted((tuple(r[c] for c in EVENT_COLUMNS) for r in got.collect()), key=repr)
-    expected = sorted((r[:5] + (None if r[5] == "" else r[5],) + r[6:] for r in ROWS), key=repr)
-    assert back == expected
+    assert back == sorted(map(tuple, ROWS), key=repr)
 
 
 def test_file_line_counts(spark):

@@ -8,8 +8,11 @@ their full sets.
 
 Within a bucket not all pairs are formed. First every member is held against one hub, another one
 in each bucket and round; members of one linked group need no further link. Then the members
-that are still outside their bucket's largest group are held against all others in it. So no link
-that a bucket shows, and that would join two groups, is lost.
+that are still outside their bucket's largest group are held against all others in it, in tiles: a
+task compares some of them with some others, and only links leave it. There a set is sent as its
+difference from one set of its place, which is small among near copies; two such differences
+differ in just what the sets themselves differ in. So no link that a bucket shows, and that would
+join two groups, is lost.
 
 Null texts and texts without words have an empty set and are linked with nothing. Rows that share
 a doc_id are documents of their own; a null doc_id never names a component that has another id.
@@ -27,7 +30,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm.components import connected_components
 from cartwheel.llm.tables import documents, packed
-from cartwheel.llm.wordhash import mix, run_hashes, word_hashes
+from cartwheel.llm.wordhash import mix, run_hashes, slices, word_hashes
 from cartwheel.session import ensure_checkpoint_dir
 
 # Bands of samples each: two sets at similarity 0.85 miss all buckets once in a million, at 0.8
@@ -37,6 +40,8 @@ SAMPLES, SKETCH_BITS = 720, 1024
 _ROUNDS = 2
 # About as many sets are compared in one place with as many others.
 _TILE = 256
+# Bytes of text hashed at once.
+_TEXT_BYTES = 1 << 18
 _seeds = mix(np.arange(1, 2 * SAMPLES + 1, dtype=np.uint64))
 _FLIP, _TIMES = (_seeds[:SAMPLES] >> np.uint64(32)).astype(np.uint32), (_seeds[SAMPLES:] >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
@@ -92,7 +97,7 @@ def sketch_documents(docs: DataFrame, n: int) -> DataFrame:
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in (batch.slice(at, 100) for at in range(0, len(batch), 100)):
+            for part in slices(batch, 1, _TEXT_BYTES):
                 runs, bounds = _distinct_runs(part.column(1), n)
                 sizes = np.diff(bounds)
                 full = np.flatnonzero(sizes)
@@ -120,7 +125,7 @@ def full_sets(docs: DataFrame, n: int) -> DataFrame:
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in (batch.slice(at, 100) for at in range(0, len(batch), 100)):
+            for part in slices(batch, 0, _TEXT_BYTES):
                 runs, bounds = _distinct_runs(part.column(0), n)
                 sets = [runs[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
                 yield pa.RecordBatch.from_arrays([pa.array(_set_keys(runs, bounds)), pa.array(sets, pa.binary())], names=["set_key", "full_set"])
@@ -156,6 +161,87 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return rows.repartition("tile").sortWithinPartitions("tile", F.col("b").asc_nulls_first()).mapInArrow(compare, "a long, b long")
 
 
+def _tile_candidates(rows: pa.Table, percent: int, most: int) -> pa.Table:
+    """The members of one tile that look similar enough to one from the other side and group."""
+    side, label, size = (rows[c].to_numpy() for c in ("side", "label", "size"))
+    sketches = np.stack(rows["sketch"].to_numpy()).view(np.uint64)
+    x, y = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
+    bits = np.zeros((len(x), len(y)), np.int64)
+    for k in range(sketches.shape[1]):
+        bits += np.bitwise_count(sketches[x, k][:, None] ^ sketches[y, k])
+    a, b = size[x][:, None], size[y]
+    alike = (bits <= most) & (label[x][:, None] != label[y]) & (100 * np.minimum(a, b) >= percent * np.maximum(a, b))
+    return rows.take(pa.array(np.concatenate([x[alike.any(axis=1)], y[alike.any(axis=0)]]))).drop_columns(["sketch"])
+
+
+def _tile_links(rows: pa.Table, percent: int) -> pa.Table:
+    """Links that join the groups of one tile, at most one for each of its members."""
+    side, keys, size = (rows[c].to_numpy() for c in ("side", "key", "size"))
+    parts = [np.frombuffer(d, np.uint64) for d in rows["difference"].to_pylist()]
+    lengths = np.array([len(d) for d in parts])
+    bounds = np.concatenate([[0], np.cumsum(lengths)])
+    distinct, codes = np.unique(np.concatenate([*parts, np.zeros(0, np.uint64)]), return_inverse=True)
+    x = np.flatnonzero(side == 0)
+    # An element of no set ends every row, so that none is empty.
+    padded = np.insert(codes, bounds[1:], len(distinct))
+    starts = bounds[:-1] + np.arange(len(parts))
+    a, b = [], []
+    for k in np.flatnonzero(side == 1):
+        own = np.zeros(len(distinct) + 1, np.int64)
+        own[codes[bounds[k] : bounds[k + 1]]] = 1
+        common = np.add.reduceat(own[padded], starts)[x]
+        unlike = lengths[x] + lengths[k] - 2 * common
+        both, union = size[x] + size[k] - unlike, size[x] + size[k] + unlike  # twice each
+        near = x[(100 * both >= percent * union) & (keys[x] != keys[k])]
+        a.append(np.full(len(near), k)), b.append(near)
+    a, b = (np.concatenate([*c, np.zeros(0, np.int64)]).astype(np.int64) for c in (a, b))
+    group, before = np.arange(len(rows)), None
+    while before is None or (group != before).any():
+        before = group.copy()
+        np.minimum.at(group, a, group[b])
+        np.minimum.at(group, b, group[a])
+        group = group[group]
+    joined = np.flatnonzero(group != np.arange(len(rows)))
+    return pa.table({"a": keys[joined], "b": keys[group[joined]]})
+
+
+def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        pairs = zip(batch.column("full_set").to_pylist(), batch.column("hub_set").to_pylist())
+        found = [np.setxor1d(np.frombuffer(own, np.uint64), np.frombuffer(hub, np.uint64), assume_unique=True).tobytes() for own, hub in pairs]
+        yield pa.RecordBatch.from_arrays([batch.column("place"), batch.column("key"), pa.array(found, pa.binary())], names=["place", "key", "difference"])
+
+
+def _outsider_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) of the members (bucket, node, label) that are not of their bucket's largest group
+    with all others in it. Buckets with the same largest group share most members, and so a place."""
+    largest = members.groupBy("bucket", "label").agg(F.count("*").alias("n")).groupBy("bucket").agg(F.max_by("label", F.struct("n", "label")).alias("place"))
+    placed = members.join(largest, "bucket").groupBy("place", F.col("node.key").alias("key")).agg(
+        F.first("label").alias("label"), F.first("node.size").alias("size"), F.first("node.sketch").alias("sketch")
+    ).checkpoint()
+    outside = F.col("label") != F.col("place")
+    places = placed.groupBy("place").agg(
+        F.ceil(F.count("*") / _TILE).cast("int").alias("rows"), F.ceil(F.count_if(outside) / _TILE).cast("int").alias("columns"), F.min_by("key", F.xxhash64("key")).alias("hub")
+    ).where("columns > 0").checkpoint()
+    placed = placed.join(places, "place")
+    own = lambda blocks: F.pmod(F.xxhash64("key"), blocks).cast("int")
+    every = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+    columns = ["place", "key", "label", "size", "sketch"]
+    tiled = placed.select(*columns, F.lit(0).alias("side"), own("rows").alias("i"), every("columns").alias("j")).union(
+        placed.where(outside).select(*columns, F.lit(1).alias("side"), every("rows").alias("i"), own("columns").alias("j"))
+    )
+    kept = "place long, key long, label long, size long, side int, i int, j int"
+    most = differing_bits(percent / 100)
+    candidates = tiled.groupBy("place", "i", "j").applyInArrow(lambda rows: _tile_candidates(rows, percent, most), kept).checkpoint()
+
+    # A place's hub set goes to its members in as many copies as it has blocks.
+    hubs = places.join(sets, places["hub"] == sets["set_key"]).select("place", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("block"), F.col("full_set").alias("hub_set"))
+    needed = candidates.select("place", "key").distinct().join(places.select("place", "rows"), "place").withColumn("block", own("rows"))
+    needed = needed.join(sets, F.col("key") == sets["set_key"]).join(hubs, ["place", "block"]).select("place", "key", "full_set", "hub_set")
+    differences = needed.mapInArrow(_difference, "place long, key long, difference binary")
+    return candidates.join(differences, ["place", "key"]).groupBy("place", "i", "j").applyInArrow(lambda rows: _tile_links(rows, percent), "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """For every row of `docs` (doc_id, text): doc_id, n_shingles, component_id, the smallest
     doc_id among the documents it is linked with, directly or through others, and kept, whether
@@ -189,25 +275,15 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
         return _confirm(pairs.groupBy(*ends).agg(F.min(tile).alias("tile")).checkpoint(), sets, percent)
 
     links = None
-    for k in range(_ROUNDS + 1):
+    for k in range(_ROUNDS):
         now = members.withColumn("label", F.col("node.key")) if links is None else _with_labels(members, links).checkpoint()
         x = now.select("bucket", F.col("node").alias("x"), F.col("label").alias("x_label"))
-        if k < _ROUNDS:
-            hub = now.groupBy("bucket").agg(F.min_by(F.struct("node", "label"), F.xxhash64("node.key", "bucket", F.lit(k))).alias("hub"), F.ceil(F.count("*") / _TILE).alias("blocks"))
-            y = hub.select("bucket", F.col("hub.node").alias("y"), F.col("hub.label").alias("y_label"), F.col("bucket").alias("place"), "blocks")
-        else:
-            largest = now.groupBy("bucket", "label").agg(F.count("*").alias("n")).groupBy("bucket").agg(F.max_by("label", F.struct("n", "label")).alias("largest"))
-            # Buckets with the same largest group share most members, and so the places of comparison.
-            blocks = now.join(largest, "bucket").groupBy("largest").agg(F.ceil(F.approx_count_distinct("node.key") / _TILE).alias("blocks"))
-            places = largest.join(blocks, "largest")
-            y = now.join(places, "bucket").where("label <> largest").select("bucket", F.col("node").alias("y"), F.col("label").alias("y_label"), F.col("largest").alias("place"), "blocks")
+        hub = now.groupBy("bucket").agg(F.min_by(F.struct("node", "label"), F.xxhash64("node.key", "bucket", F.lit(k))).alias("hub"), F.ceil(F.count("*") / _TILE).alias("blocks"))
+        y = hub.select("bucket", F.col("hub.node").alias("y"), F.col("hub.label").alias("y_label"), "blocks")
         near = (x["bucket"] == y["bucket"]) & (F.col("x_label") != F.col("y_label")) & alike(F.col("x"), F.col("y"))
-        if k == _ROUNDS:
-            # Of all buckets that two share, one gives the pair.
-            x, y = (side.join(nodes.select(F.col("set_key").alias(f"{name}_key"), F.col("bands").alias(f"{name}_bands")), F.col(f"{name}.key") == F.col(f"{name}_key")) for side, name in ((x, "x"), (y, "y")))
-            near &= F.array_min(F.array_intersect("x_bands", "y_bands")) == x["bucket"]
-        found = confirmed(x.join(y, near).select("x", "y", "place", "blocks")).checkpoint()
+        found = confirmed(x.join(y, near).select("x", "y", x["bucket"].alias("place"), "blocks")).checkpoint()
         links = found if links is None else links.union(found)
+    links = links.union(_outsider_links(_with_labels(members, links).checkpoint(), sets, percent).checkpoint())
     groups = connected_components(links).toDF("set_key", "group")
 
     # The smallest document of each set, then of each group of sets.

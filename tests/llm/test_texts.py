@@ -3,6 +3,7 @@
 import hashlib
 import math
 import os
+import random
 import re
 from collections import Counter
 
@@ -240,3 +241,26 @@ def test_empty_tables(no_rows, spark):
         token_counts.length_histogram(no_rows.selectExpr("doc_id as n_tokens")),
     ):
         assert made.count() == 0
+
+
+def test_crowded_places_are_compared_in_tiles(spark, monkeypatch):
+    """Made-up variants of one text, many of them just below the threshold."""
+    monkeypatch.setattr(near_texts, "_TILE", 4)
+    r = random.Random(3)
+    base = [f"w{k}" for k in range(120)]
+    rows = []
+    for i in range(60):
+        own = list(base)
+        for k in r.sample(range(120), r.choice([0, 2, 3, 4, 5])):
+            own[k] = f"x{r.randrange(10**6)}"
+        rows.append((i, " ".join(own)))
+    sets = [shingles(t, 3) for _, t in rows]
+    group = list(range(len(rows)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 85 * len(a | b):
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    got = near_texts.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), 3, 85).collect()
+    assert {x.doc_id: x.component_id for x in got} == dict(enumerate(group))
+    assert 1 < len(set(group)) < 60

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwheel.llm.tables import documents
-from cartwheel.llm.wordhash import mix, span_hashes, text_bytes
+from cartwheel.llm.wordhash import mix, slices, span_hashes, text_bytes
 from cartwheel.session import ensure_checkpoint_dir
 
 _WINDOW, _MOST_CUTS, _LEVELS = 7, 63, 48
@@ -141,7 +141,7 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
         part, last = TaskContext.get().partitionId(), None
         edge = lambda i, text, end: record([[i], *[[None]] * 6, [part], [end], [text]])
         for batch in batches:
-            for some in (batch.slice(at, 200) for at in range(0, len(batch), 200)):
+            for some in slices(batch, 1, 1 << 19):
                 ids, texts = some.column(0).to_pylist(), [t or "" for t in some.column(1).to_pylist()]
                 prints = fingerprints(texts)
                 if last is None:
@@ -159,11 +159,12 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     ranged = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
     done = ranged.mapInArrow(stream, f"{_FIELDS}, part int, end string, text string").checkpoint()
 
-    by_part = Window.orderBy("part")  # one row for each range
-    firsts = done.where("end = 'first'").select("part", "text")
-    following = firsts.select((F.row_number().over(by_part) - 2).alias("n"), F.col("text").alias("next_text"))
-    lasts = done.where("end = 'last'").select((F.row_number().over(by_part) - 1).alias("n"), F.count("*").over(Window.partitionBy()).alias("parts"), "doc_id", "text")
-    edges = lasts.join(following, F.pmod(lasts.n, "parts") == F.pmod(following.n, "parts")).select("doc_id", "text", "next_text")
+    # Ranges are numbered without their texts; each one's last text is followed by the next one's first.
+    numbers = done.where("end = 'first'").select("part", (F.row_number().over(Window.orderBy("part")) - 1).alias("n"), F.count("*").over(Window.partitionBy()).alias("ranges"))
+    before = numbers.select(F.col("part").alias("next_part"), F.pmod(F.col("n") - 1, "ranges").alias("n"))
+    after = numbers.select("part", "n").join(before, "n").select("part", "next_part")
+    firsts = done.where("end = 'first'").select(F.col("part").alias("next_part"), F.col("text").alias("next_text"))
+    edges = done.where("end = 'last'").select("part", "doc_id", "text").join(after, "part").join(firsts, "next_part").select("doc_id", "text", "next_text")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -23,23 +23,51 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.llm.tables import documents
-from cartwheel.llm.wordhash import LOWER, span_hashes, text_bytes, word_bounds
+from cartwheel.llm.wordhash import LOWER, slices, span_hashes, text_bytes, word_bounds
 
 _CONDITIONS = {"": "", "-NC": "-NonCommercial", "-ND": "-NoDerivatives", "-SA": "-ShareAlike", "-NC-SA": "-NonCommercial-ShareAlike", "-NC-ND": "-NonCommercial-NoDerivatives"}
 _GNU = [
     ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("AGPL-3.0", "Affero General", "3"),
     ("LGPL-2.0", "Library General", "2"), ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"),
 ]
-# Short forms of common licence notices, by SPDX identifier. "The BSD License" may be any of several.
+# Whole texts of short licences.
+_WARRANTY = (
+    "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF "
+    "MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY "
+    "CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE "
+    "OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."
+)
+_MIT_GRANT = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"
+_MIT = (
+    f"{_MIT_GRANT} (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, "
+    "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
+    "following conditions: The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software. "
+) + _WARRANTY
+_BSD = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"
+_BSD_2 = (
+    f"{_BSD}: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+    "documentation and/or other materials provided with the distribution."
+)
+_BSD_3 = (
+    f"{_BSD_2} 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from "
+    "this software without specific prior written permission."
+)
+_IDENTIFIERS = ["Apache-1.1", "Apache-2.0", "MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "MPL-1.1", "MPL-2.0", *(name for name, _, _ in _GNU)]
+# Common licence notices, by SPDX identifier. "The BSD License" may be any of several, as may the
+# sentence that all of them begin with.
 TEMPLATES = [
+    ("MIT", _MIT), ("BSD-2-Clause", _BSD_2), ("BSD-3-Clause", _BSD_3),
+    *((name, f"SPDX-License-Identifier: {name}") for name in _IDENTIFIERS),
+    *((name, f"GNU {title} Public License Version {version}") for name, title, version in _GNU),
     ("Apache-1.1", "Licensed under the Apache License, Version 1.1"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
-    *((name, f"{how} under the {title} License") for how in ("Released", "Licensed") for name, title in [
+    *((name, f"{how} the {title} License") for how in ("Released under", "Licensed under", "Released under the terms of", "Licensed under the terms of") for name, title in [
         ("MIT", "MIT"), ("ISC", "ISC"), ("LicenseRef-BSD", "BSD"), ("BSD-2-Clause", "BSD 2-Clause"), ("BSD-3-Clause", "BSD 3-Clause"),
     ]),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("MIT", _MIT_GRANT),
+    ("LicenseRef-BSD", _BSD),
     *((name, f"This work is licensed under the GNU {title} Public License, version {version}") for name, title, version in _GNU),
     *((name, f"it under the terms of the GNU {title} Public License as published by the Free Software Foundation, either version {version} of the License") for name, title, version in _GNU),
     ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1"),
@@ -50,7 +78,7 @@ TEMPLATES = [
 ]
 # Words that tell notices apart.
 TELLING = (
-    "apache mit isc bsd gnu affero lesser library mozilla eclipse cc creative commons attribution nc nd sa noncommercial noderivatives noderivs "
+    "spdx gpl lgpl agpl mpl apache mit isc bsd gnu affero lesser library mozilla eclipse cc creative commons attribution nc nd sa noncommercial noderivatives noderivs "
     "sharealike non commercial no derivatives derivs derivative share alike 0 1 2 3 4 5 6 7 8 9"
 )
 _BYTES = np.arange(256)
@@ -105,8 +133,8 @@ def patience_align(text: Sequence[int], template: Sequence[int]) -> list[tuple[i
 def find_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, coverage: float = 0.8) -> DataFrame:
     """Licence notices in `docs` (doc_id, text): doc_id, license, coverage of its best template,
     and the notice's first_word and last_word in the text (from 0). One row for every place that
-    holds at least `coverage` of a template, and its telling words; of overlapping finds the fullest, then that of
-    most words, then the tightest."""
+    holds at least `coverage` of a template, and its telling words; of overlapping finds that of most words,
+    then the fullest, then the tightest."""
     hashes, rows = plain_words(pa.array([text for _, text in templates]))
     telling = set(plain_words(pa.array([TELLING]))[0].tolist())
     tells = lambda words: [w for w in words.tolist() if w in telling]
@@ -116,7 +144,7 @@ def find_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLA
         vocabulary = np.unique(hashes)
         for batch in batches:
             out = []
-            for some in (batch.slice(at, 200) for at in range(0, len(batch), 200)):
+            for some in slices(batch, 1, 1 << 19):
                 words, bounds = plain_words(some.column(1))
                 if not len(words):
                     continue
@@ -132,11 +160,11 @@ def find_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLA
                     wanted[np.searchsorted(vocabulary, template)] = True
                     size = len(template)
                     held = np.concatenate([[0], np.cumsum(wanted[number])])
-                    # Windows a little longer than the template, and as much apart, hold any notice
-                    # whole, but not the end of the next.
+                    # Windows longer than the template by two steps hold any notice whole that has up to a
+                    # quarter of other words in it.
                     apart = max(size // 4, 1)
                     starts = np.arange(0, len(words), apart)
-                    ends = np.minimum(starts + size + apart, len(words))
+                    ends = np.minimum(starts + size + 2 * apart, len(words))
                     for a, b in zip(starts[full := held[ends] - held[starts] >= coverage * size].tolist(), ends[full].tolist()):
                         for doc in range(np.searchsorted(bounds, a, side="right") - 1, np.searchsorted(bounds, b, side="left")):
                             lo, hi = max(a, int(bounds[doc])), min(b, int(bounds[doc + 1]))
@@ -148,7 +176,7 @@ def find_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLA
                                 finds.setdefault(doc, []).append((len(pairs) / size, len(pairs), first + pairs[0][0], first + pairs[-1][0], name))
                 for doc, found in finds.items():
                     taken: list[tuple[int, int]] = []
-                    for share, _, first, last, name in sorted(found, key=lambda f: (-f[0], -f[1], f[3] - f[2], f[2:])):
+                    for share, _, first, last, name in sorted(found, key=lambda f: (-f[1], -f[0], f[3] - f[2], f[2:])):
                         if all(last < a or first > b for a, b in taken):
                             taken.append((first, last))
                             out.append((ids[doc], name, share, first, last))

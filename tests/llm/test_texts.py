@@ -188,6 +188,10 @@ def test_licenses_that_differ_in_a_word(spark):
         (gnu.format("General", 2), "GPL-2.0"), (gnu.format("General", 3), "GPL-3.0"), (gnu.format("Lesser General", 2.1), "LGPL-2.1"),
         ("This work is licensed under the GNU General Public License, version 2", "GPL-2.0"),
         ("This work is licensed under the GNU Lesser General Public License, version 2.1", "LGPL-2.1"),
+        ("Licensed under the terms of the MIT License", "MIT"), ("Released under the terms of the MIT license", "MIT"), ("SPDX-License-Identifier: MIT", "MIT"),
+        ("// SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0"), ("GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007", "GPL-3.0"),
+        (licenses._BSD, "LicenseRef-BSD"), (licenses._BSD_2, "BSD-2-Clause"), (licenses._BSD_3, "BSD-3-Clause"),
+        (licenses._MIT.replace("Software", "Program").replace("permit", "kindly permit all"), "MIT"),
     ]
     for around in ("", "some words "):
         docs = spark.createDataFrame([(k, around + text + " " + around) for k, (text, _) in enumerate(cases)], "doc_id long, text string")

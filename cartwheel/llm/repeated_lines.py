@@ -11,6 +11,8 @@ their earliest occurrences are. The words around those, fewer than `window_words
 go as far as they agree with the earliest occurrence of the gram next to them. Every deleted word
 has an earlier occurrence that stays.
 
+A text that equals an earlier one, and is long enough to have a gram, goes whole.
+
 Every gram has one earliest occurrence, so the work grows with the words, however often one of
 them occurs. Everything is a DataFrame expression.
 
@@ -89,6 +91,11 @@ def words_to_keep(docs: DataFrame, gram_words: int = 25, window_words: int = 25)
         return spark.read.schema(rows.schema).parquet(path)
 
     grams = written(texts.select("doc", F.inline(_chosen_grams(F.col("text"), gram_words, window_words))), "passage_grams")
+    # A whole text that occurred before goes as one passage; its grams need no matching.
+    long_enough = grams.select("doc").distinct()
+    same = long_enough.groupBy(F.col("doc.text_hash").alias("text_hash")).agg(F.min("doc").alias("first"), F.count("*").alias("times")).where("times > 1")
+    copies = written(long_enough.join(same, F.col("doc.text_hash") == F.col("text_hash")).where("doc <> first").select("doc"), "passage_copies")
+    grams = grams.join(copies, "doc", "left_anti")
     # Earliest occurrences are written before they are joined, so that Spark can split the rows of
     # a gram that occurs very often among tasks.
     first = written(grams.groupBy("gram").agg(F.min(F.struct("doc", "n")).alias("first"), F.count("*").alias("times")).where("times > 1").drop("times"), "passage_firsts")
@@ -120,7 +127,8 @@ def words_to_keep(docs: DataFrame, gram_words: int = 25, window_words: int = 25)
         (F.col("n") - _equal_run(F.col("before"), F.col("first.before"))).alias("from"),
         (F.col("n") + gram_words + _equal_run(F.col("after"), F.col("first.after"))).alias("to"),
     )
-    spans = extended.union(matches.where("inner").select("doc", "n", F.col("n") + gram_words))
+    whole = copies.select("doc", F.lit(0), F.lit(2**31 - 1))
+    spans = extended.union(matches.where("inner").select("doc", "n", F.col("n") + gram_words)).union(whole)
     earlier = Window.partitionBy("doc").orderBy("from", "to").rowsBetween(Window.unboundedPreceding, -1)
     kept = F.when(F.col("from") > F.col("reached"), F.struct(F.col("reached").alias("from"), F.col("from").alias("to")))
     return (

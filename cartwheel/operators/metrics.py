@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.columns import (
     iso_week_label,
+    md5_prefix_key,
     money_sum,
     parse_event_time,
     safe_ratio,
@@ -35,7 +36,7 @@ from cartwheel.operators.funnel import FUNNEL_STATS_MART_SQL
 from cartwheel.operators.profiling import approx_distinct
 from cartwheel.operators.retention import RETENTION_MART_SQL
 from cartwheel.operators.rfm import RFM_SEGMENTS8_SQL
-from cartwheel.schemas import STAGES
+from cartwheel.schemas import KNOWN_EVENT_TYPES, STAGES
 
 BASES = {"user": "user_id", "session": "user_session"}
 # Tasks that a busy unit's rows are spread over.
@@ -277,6 +278,24 @@ def metric_quality_gates(kpis: DataFrame, start: _dt.date | str, end: _dt.date |
     )
 
 
+# Entry checks that single rows can break and that keep them out of the published detail.
+ROW_CHECKS = ["null_user_id", "null_event_time", "null_event_type", "unknown_event_type", "dt_out_of_range"]
+
+
+def entry_checks(start: _dt.date | str, end: _dt.date | str, known_types: list[str] | None = None) -> dict[str, Column]:
+    """Each entry check of the detail layer that looks at single rows, and whether a row breaks it."""
+    known = known_types or KNOWN_EVENT_TYPES
+    broken = {
+        "null_user_id": F.col("user_id").isNull(),
+        "null_event_time": F.col("event_time").isNull(),
+        "null_event_type": F.col("event_type").isNull(),
+        "unknown_event_type": ~F.col("event_type").isin(known),
+        "unflagged_negative_price": (F.col("price") < 0) & (F.col("price_is_illegal") == 0),
+        "dt_out_of_range": ~F.col("dt").between(F.lit(start).cast("date"), F.lit(end).cast("date")),
+    }
+    return {name: F.coalesce(rule, F.lit(False)) for name, rule in broken.items()}
+
+
 def detail_quality_gates(
     raw: DataFrame, d: DataFrame, start: _dt.date | str, end: _dt.date | str,
     known_types: list[str] | None = None,
@@ -284,58 +303,45 @@ def detail_quality_gates(
     """Entry checks of the detail layer, one row each with value and passed: row_drift (share
     of raw rows not in the detail, passes below 0.1%), null_user_id, null_event_time,
     null_event_type, unknown_event_type, unflagged_negative_price, dt_out_of_range."""
-    from cartwheel.schemas import KNOWN_EVENT_TYPES
-
-    known = known_types or KNOWN_EVENT_TYPES
+    checks = entry_checks(start, end, known_types)
     raw_n = raw.agg(F.count(F.lit(1)).alias("_raw"))
-    s, e = F.lit(start).cast("date"), F.lit(end).cast("date")
-    det = d.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.count_if(F.col("user_id").isNull()).alias("null_user_id"),
-        F.count_if(F.col("event_time").isNull()).alias("null_event_time"),
-        F.count_if(F.col("event_type").isNull()).alias("null_event_type"),
-        F.count_if(F.col("event_type").isNotNull() & ~F.col("event_type").isin(known)).alias("unknown_event_type"),
-        F.count_if((F.col("price") < 0) & (F.col("price_is_illegal") == 0)).alias("unflagged_negative_price"),
-        F.count_if(F.col("dt").isNotNull() & ((F.col("dt") < s) | (F.col("dt") > e))).alias("dt_out_of_range"),
-    )
+    det = d.agg(F.count(F.lit(1)).alias("_rows"), *(F.count_if(rule).alias(name) for name, rule in checks.items()))
     drift = F.coalesce(F.try_divide((F.col("_raw") - F.col("_rows")).cast("double"), F.col("_raw")), F.lit(0.0))
     both = raw_n.crossJoin(det).withColumn("row_drift", drift)
-    counts = [
-        "null_user_id", "null_event_time", "null_event_type", "unknown_event_type",
-        "unflagged_negative_price", "dt_out_of_range",
-    ]
     rows = [F.struct(F.lit("row_drift").alias("check"), F.col("row_drift").alias("value"),
                      (F.col("row_drift") < 0.001).alias("passed"))]
     rows += [
         F.struct(F.lit(c).alias("check"), F.col(c).cast("double").alias("value"), (F.col(c) == 0).alias("passed"))
-        for c in counts
+        for c in checks
     ]
     return both.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
+def with_reasons(d: DataFrame, start: _dt.date | str, end: _dt.date | str) -> DataFrame:
+    """`d` with `reasons`, the names of the row checks that a row breaks, joined by commas; empty for
+    rows that may be published."""
+    checks = entry_checks(start, end)
+    return d.withColumn("reasons", F.concat_ws(",", *(F.when(checks[name], F.lit(name)) for name in ROW_CHECKS)))
+
+
+def serving_key(mart: str) -> Column:
+    """A mart row's lookup key in the serving store: '<first 4 hex of md5(id)>_<id>' for 'rfm',
+    'dimension#dt#event_type#brand' (NULL parts empty) for 'funnel', and 'cohort_date#period' with
+    the period padded to three digits for 'retention'."""
+    if mart == "rfm":
+        return md5_prefix_key("user_id")
+    if mart == "funnel":
+        parts = [F.col("dimension"), F.date_format("dt", "yyyy-MM-dd"), F.col("event_type"), F.col("brand")]
+        return F.concat_ws("#", *[F.coalesce(p, F.lit("")) for p in parts])
+    if mart == "retention":
+        return F.concat(F.date_format("cohort_date", "yyyy-MM-dd"), F.lit("#"), F.format_string("%03d", F.col("period")))
+    raise ValueError(f"unknown mart {mart!r}")
+
+
 def serving_keys(rfm8: DataFrame, funnel: DataFrame, retention: DataFrame) -> DataFrame:
-    """Lookup keys for the serving store: 'rfm' rows keyed '<first 4 hex of md5(id)>_<id>',
-    'funnel' rows keyed 'dimension#dt#event_type#brand' (NULL parts empty), and 'retention'
-    rows keyed 'cohort_date#period' with the period padded to three digits."""
-    from cartwheel.functions.columns import md5_prefix_key
-
-    rfm_keys = rfm8.select(F.lit("rfm").alias("mart"), md5_prefix_key("user_id").alias("rowkey"))
-    parts = [
-        F.col("dimension"),
-        F.date_format("dt", "yyyy-MM-dd"),
-        F.col("event_type"),
-        F.col("brand"),
-    ]
-    funnel_keys = funnel.select(
-        F.lit("funnel").alias("mart"),
-        F.concat_ws("#", *[F.coalesce(p, F.lit("")) for p in parts]).alias("rowkey"),
-    )
-    ret_keys = retention.select(
-        F.lit("retention").alias("mart"),
-        F.concat(F.date_format("cohort_date", "yyyy-MM-dd"), F.lit("#"),
-                 F.format_string("%03d", F.col("period"))).alias("rowkey"),
-    )
-    return rfm_keys.unionByName(funnel_keys).unionByName(ret_keys)
+    """The lookup keys of all rows of the three marts: mart, rowkey."""
+    keys = lambda rows, mart: rows.select(F.lit(mart).alias("mart"), serving_key(mart).alias("rowkey"))
+    return keys(rfm8, "rfm").unionByName(keys(funnel, "funnel")).unionByName(keys(retention, "retention"))
 
 
 def user_profiles(seg8: DataFrame, clusters: DataFrame) -> DataFrame:

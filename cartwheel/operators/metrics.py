@@ -5,10 +5,8 @@ Scale notes:
 
 * Unit-level questions ("did this session view?") are answered by one aggregation per unit
   into 0/1 flags, then a sum of flags, instead of several distinct counts.
-* The sequential funnel never sorts a unit's events: each step is the minimum time of the next
-  stage at or after the previous step's time, found by joining the stage's rows to a one-row-
-  per-unit table. Adaptive execution splits a hot unit's rows over several tasks for those
-  joins, so a unit holding a third of all rows does not land in one task.
+* The sequential funnel reads the events once for each basis. A unit's days are summed up apart
+  from each other before they meet, so a unit holding a third of all rows is spread over its days.
 * Dimension lookups are broadcast only after checking that the dimension is small; a larger
   one falls back to a shuffled join.
 """
@@ -39,8 +37,6 @@ from cartwheel.operators.rfm import RFM_SEGMENTS8_SQL
 from cartwheel.schemas import KNOWN_EVENT_TYPES, STAGES
 
 BASES = {"user": "user_id", "session": "user_session"}
-# Tasks that a busy unit's rows are spread over.
-SALTS = 16
 
 
 def _is(stage: str) -> Column:
@@ -79,36 +75,28 @@ def conversion_rates(d: DataFrame) -> DataFrame:
 def ordered_funnel(d: DataFrame) -> DataFrame:
     """Sequential funnel per basis: a unit reaches 'view' at its first view, 'cart' at its first
     cart at or after that, 'purchase' at its first purchase at or after that (equal times
-    allowed). Columns: basis, stage, stage_order, units. Units never increase with the stage."""
-    timed = d.where(F.col("event_time").isNotNull())
+    allowed). Columns: basis, stage, stage_order, units. Units never increase with the stage.
+
+    Each day of a unit is summed up as the stage it leads to from every stage it may start at; the
+    unit's days are then followed one after the other."""
+    stage = F.array_position(F.array(*map(F.lit, STAGES)), F.col("event_type")).cast("int") - 1
+    timed = d.where(F.col("event_time").isNotNull() & F.col("event_type").isin(STAGES))
+
+    def reached_from(start: int) -> Column:
+        return F.aggregate("moments", F.lit(start), lambda at, m: F.when(m["stage"] == at, at + 1).otherwise(at))
+
     frames = []
     for basis, unit in BASES.items():
-        rows = timed.where(F.col(unit).isNotNull()).select(unit, "event_type", "event_time")
-        reached = rows.where(_is(STAGES[0])).groupBy(unit).agg(F.min("event_time").alias("_t"))
-        counts = [reached.agg(F.count(F.lit(1)).alias("units")).select(
-            F.lit(STAGES[0]).alias("stage"), F.lit(1).alias("stage_order"), "units")]
-        for order, stage in enumerate(STAGES[1:], start=2):
-            # One busy unit's rows spread over the salts; its one row so far is repeated for each.
-            salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt")
-            prev = reached.select(unit, F.col("_t").alias("_prev"), salts)
-            nxt = (
-                rows.where(_is(stage))
-                .withColumn("_salt", F.pmod(F.xxhash64("event_time"), F.lit(SALTS)).cast("int"))
-                .join(prev, [unit, "_salt"])
-                .where(F.col("event_time") >= F.col("_prev"))
-                .groupBy(unit)
-                .agg(F.min("event_time").alias("_t"))
-            )
-            counts.append(nxt.agg(F.count(F.lit(1)).alias("units")).select(
-                F.lit(stage).alias("stage"), F.lit(order).alias("stage_order"), "units"))
-            reached = nxt
-        for c in counts:
-            frames.append(c.select(F.lit(basis).alias("basis"), "stage",
-                                   F.col("stage_order").cast("int"), F.col("units").cast("long")))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+        # Times are whole seconds, so a day has a bounded number of moments, however many its rows.
+        moments = F.array_sort(F.collect_set(F.struct("event_time", stage.alias("stage")))).alias("moments")
+        days = timed.where(F.col(unit).isNotNull()).groupBy(unit, utc_day("event_time").alias("day")).agg(moments)
+        leads_to = F.array(*(reached_from(k) for k in range(len(STAGES))), F.lit(len(STAGES))).alias("leads_to")
+        units = days.select(unit, "day", leads_to).groupBy(unit).agg(F.array_sort(F.collect_list(F.struct("day", "leads_to"))).alias("days"))
+        reached = units.select(F.aggregate("days", F.lit(0), lambda at, day: F.get(day["leads_to"], at)).alias("reached"))
+        counts = reached.agg(*(F.count_if(F.col("reached") >= k).alias(s) for k, s in enumerate(STAGES, 1)))
+        rows = [F.struct(F.lit(basis).alias("basis"), F.lit(s).alias("stage"), F.lit(k).alias("stage_order"), F.col(s).alias("units")) for k, s in enumerate(STAGES, 1)]
+        frames.append(counts.select(F.inline(F.array(*rows))))
+    return frames[0].unionByName(frames[1])
 
 
 def _purchase_value() -> Column:

@@ -133,11 +133,18 @@ def sample_rows(df: DataFrame, n: int, seed: int) -> DataFrame:
     Equal rows are counted and their copies numbered. Each copy gets a pseudo-random key from a
     hash of the seed, its values and its number, and the n smallest keys win (each task keeps
     only its n best). So every row, copies included, is equally likely, and the sample depends
-    on nothing but the rows."""
-    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    numbered = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_n")))
-    key = F.xxhash64(F.lit(seed), *df.columns, "_copy")
-    return numbered.withColumn("_k", key).orderBy("_k", *df.columns).limit(n).select(*df.columns)
+    on nothing but the rows. Only 128-bit hashes of the rows are shuffled; a second scan fetches
+    the rows that were chosen."""
+    # Hashes pass over NULLs, so which columns are NULL is hashed too.
+    missing = F.concat(*(F.col(c).isNull().cast("int").cast("string") for c in df.columns))
+    hashes = [F.xxhash64(F.lit(k), *df.columns, missing).alias(f"_h{k}") for k in (0, 1)]
+    copies = df.groupBy(*hashes).agg(F.count(F.lit(1)).alias("_n"))
+    numbered = copies.select("_h0", "_h1", F.explode(F.sequence(F.lit(1).cast("long"), "_n")).alias("_copy"))
+    chosen = numbered.orderBy(F.xxhash64(F.lit(seed), "_h0", "_h1", "_copy"), "_h0", "_h1", "_copy").limit(n)
+    times = chosen.groupBy("_h0", "_h1").agg(F.count(F.lit(1)).cast("int").alias("_times"))
+    found = df.select(F.struct(*df.columns).alias("_row"), *hashes).join(F.broadcast(times), ["_h0", "_h1"])  # n rows at most
+    rows = found.groupBy("_h0", "_h1").agg(F.any_value("_row").alias("_row"), F.any_value("_times").alias("_times"))
+    return rows.select(F.explode(F.array_repeat("_row", F.col("_times"))).alias("_row")).select("_row.*")
 
 
 def session_size_stats(df: DataFrame, exact: bool = True, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

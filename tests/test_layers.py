@@ -1,6 +1,8 @@
 """Layers at fixed places, faithful file copies, and jobs over empty input; all data is made up."""
 
+import datetime as dt
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -90,7 +92,29 @@ def test_busy_user_is_spread_in_the_ordered_funnel(spark):
     )
     got = {(r.basis, r.stage): r.units for r in metrics.ordered_funnel(rows).collect()}
     assert got["user", "view"] == 501 and got["user", "cart"] == got["user", "purchase"] == 1 == got["session", "purchase"]
-    assert "_salt" in metrics.ordered_funnel(rows)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_ordered_funnel_follows_units_over_days(spark, tmp_path):
+    """Against a plain walk through each user's events, with equal times and several days."""
+    r = random.Random(5)
+    start = dt.datetime(2023, 10, 1)
+    rows = [(r.randrange(40), r.choice(["view", "cart", "purchase", "VIEW", None]), start + dt.timedelta(hours=9 * r.randrange(12))) for _ in range(160)]
+    spark.createDataFrame(rows, "user_id long, event_type string, event_time timestamp").withColumn("user_session", F.col("user_id").cast("string")).write.parquet(f"{tmp_path}/rows")
+    reached = {}
+    order = ["view", "cart", "purchase"]
+    for user, kind, _ in sorted((x for x in rows if x[1] in order), key=lambda x: (x[2], order.index(x[1]))):
+        at = reached.get(user, 0)
+        reached[user] = at + (at < 3 and kind == order[at])
+    funnel = metrics.ordered_funnel(spark.read.parquet(f"{tmp_path}/rows"))
+    assert funnel._jdf.queryExecution().executedPlan().toString().count("FileScan") == 2
+    got = {(x.basis, x.stage): x.units for x in funnel.collect()}
+    assert got == {(basis, s): sum(v > k for v in reached.values()) for basis in ("user", "session") for k, s in enumerate(order)}
+
+
+def test_sampling_shuffles_hashes_not_rows(spark, sf0001):
+    plan = profiling.sample_rows(spark.read.parquet(f"{sf0001}/shop_events.parquet"), 10, 7)._jdf.queryExecution().executedPlan().toString()
+    keys = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert keys and not any("event_time" in line.split("ENSURE")[0] for line in keys)
 
 
 def test_second_export_skips_what_exists(spark, sf0001, tmp_path):

@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.operators import baskets, migration, propensity
+from cartwheel.operators import baskets, migration, propensity, recommendation
 from cartwheel.plans import warehouse as wh
 from cartwheel.session import new_run_dir
 
@@ -52,3 +52,8 @@ def purchase_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
     scores = propensity.propensity_scores(propensity.behaviour(d, SCORE_AT, ACTIVE_SINCE), model)
     bought = propensity.buyers(d, SCORE_AT, SCORE_UNTIL).withColumn("bought", F.lit(1))
     return scores.join(bought, "user_id", "left").fillna(0, ["bought"])
+
+
+def recommend_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten products for every shopper, learned from what all shoppers viewed, carted and bought."""
+    return recommendation.recommend_products(wh.detail(spark, source_dir).select("event_type", "user_id", "product_id"))

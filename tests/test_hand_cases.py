@@ -19,6 +19,7 @@ from cartwheel.operators import rfm
 from cartwheel.operators.funnel import funnel_stats
 from cartwheel.plans import funnel_jobs, warehouse as wh
 from cartwheel.schemas import DETAIL_SCHEMA
+from cartwheel.session import session_conf
 
 D = dt.date
 
@@ -161,6 +162,17 @@ def test_cleaning_shuffles_raw_rows_once(spark, data_root):
         spark.conf.unset("spark.sql.adaptive.enabled")
 
 
+def test_bot_lists_are_sent_to_the_rows(spark, data_root):
+    """Distinct rows are not shuffled and sorted again to find bots, however large the tables look."""
+    from cartwheel.operators.cleaning import build_detail, cleaning_summary
+
+    with session_conf(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        raw = wh.shop_events(spark, f"{data_root}/sf0.001")
+        for df in (build_detail(raw), cleaning_summary(raw)):
+            plan = df._jdf.queryExecution().executedPlan().toString()
+            assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_mart_previews_and_failed_reconciliation(spark):
     from cartwheel.operators.verification import mart_previews, reconcile_marts
 

@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 from cartwheel.operators import recommendation
 from cartwheel.plans import shopper_jobs
 from cartwheel.plans import warehouse as wh
@@ -20,6 +22,16 @@ def test_tastes_are_found(spark):
     assert all((x.product_id >= 10**12) == bool(x.user_id % 2) for x in got)
 
 
+def test_best_products_are_those_of_all_pairs(spark):
+    """Against every product's score, where lengths differ enough for most pairs to be left out."""
+    r = np.random.default_rng(3)
+    users, items = r.normal(size=(300, 4)).astype("f4"), (r.normal(size=(25_000, 4)) * r.exponential(size=(25_000, 1)) ** 3).astype("f4")
+    tables = [spark.createDataFrame([(k, row.tolist()) for k, row in enumerate(x)], "id int, features array<float>") for x in (users, items)]
+    got = recommendation.best_products(*tables, 5).toPandas().sort_values(["user", "rank"])
+    assert (got["item"].to_numpy().reshape(300, 5) == np.argsort(-(users @ items.T), axis=1)[:, :5]).all()
+    assert "CartesianProduct" not in (plan := recommendation.best_products(*tables, 5)._jdf.queryExecution().executedPlan().toString()) and "NestedLoop" not in plan
+
+
 def test_every_shopper_gets_ten(spark, sf0001):
     rows = shopper_jobs.recommend_products(spark, sf0001).toPandas().sort_values(["user_id", "rank"])
     shoppers = recommendation.product_interest(wh.detail(spark, sf0001)).select("user_id").distinct().count()

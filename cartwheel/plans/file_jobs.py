@@ -27,7 +27,7 @@ def csv_to_serving(spark: SparkSession, csv_dir: str, target: str) -> DataFrame:
     in <target>/marts, and export each as headered CSV in <target>/serving. A second run replaces all.
 
     Returns step_order, output, rows, total (see TOTALS) and exported_rows, counted in the export."""
-    write_detail(file_detail(read_raw_csv(spark, csv_dir)), f"{target}/detail")
+    write_detail(file_detail(read_raw_csv(spark, csv_dir)), f"{target}/detail", gathered=True)
     detail = spark.read.schema(FILE_DETAIL_SCHEMA).parquet(f"{target}/detail")
     events = detail.drop("event_time").withColumnRenamed("event_timestamp", "event_time")
 

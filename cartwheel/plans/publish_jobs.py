@@ -59,7 +59,7 @@ def serving_changes(spark: SparkSession, source_dir: str, target: str | None = N
     target, work = target or new_run_dir(spark, "serving_changes"), new_run_dir(spark, "serving_states")
     raw = wh.shop_events(spark, source_dir)
     latest = raw.agg(F.max("dt_month")).first()[0]
-    write_detail(build_detail(raw.where(F.col("dt_month") < F.lit(latest))), f"{work}/detail")
+    write_detail(build_detail(raw.where(F.col("dt_month") < F.lit(latest))), f"{work}/detail", gathered=True)
     before = served_marts(read_detail(spark, f"{work}/detail"), f"{work}/before")
     after = served_marts(wh.detail(spark, source_dir), f"{work}/after")
     found = []

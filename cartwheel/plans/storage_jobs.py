@@ -94,7 +94,7 @@ def file_detail_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The file cleaning job: copies removed, bots kept, raw time text kept; replaces the whole
     day-partitioned detail folder and reports rows kept and rows flagged."""
     out = work_dir(spark, "file_detail", _key(spark, source_dir, "file_detail"))
-    write_detail(cl.file_detail(wh.shop_events(spark, source_dir)), out)
+    write_detail(cl.file_detail(wh.shop_events(spark, source_dir)), out, gathered=True)
     d = spark.read.schema(FILE_DETAIL_SCHEMA).parquet(out).select(*FILE_DETAIL_SCHEMA.fieldNames())
     report = d.agg(F.count(F.lit(1)).alias("rows_kept"), F.count_if(F.col("price_is_illegal") == 1).alias("rows_flagged"))
     report.show(truncate=False)
@@ -122,8 +122,8 @@ def reload_detail_days(spark: SparkSession, source_dir: str) -> DataFrame:
     path = new_run_dir(spark, "reload_detail_days")
     first = cl.build_detail(raw.where(F.col("dt_month").isin("2023-09", "2023-10", "2023-11")))
     second = cl.build_detail(raw.where(F.col("dt_month") == "2023-12"))
-    write_detail(first, path)
-    overwrite_days(second, path)
+    write_detail(first, path, gathered=True)
+    overwrite_days(second, path, gathered=True)
     return read_detail(spark, path)
 
 

@@ -7,10 +7,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from cartwheel.operators.cleaning import build_detail
+from cartwheel.operators.cleaning import build_detail, dedup_events
 from cartwheel.plans import storage_jobs as sj
-from cartwheel.schemas import RAW_LAYER_SCHEMA
-from cartwheel.session import new_run_dir
+from cartwheel.schemas import RAW_EVENT_SCHEMA, RAW_LAYER_SCHEMA
+from cartwheel.session import new_run_dir, session_conf
 from cartwheel.sources.layers import export_csv, overwrite_days, read_detail, read_serving, write_detail
 from tests.conftest import assert_same_rows, oracle_rows
 
@@ -114,3 +114,14 @@ def test_day_count_prunes_partitions(spark, data_root):
     pq = read_detail(spark, work_dir(spark, "storage", key, "parquet"))
     plan = pq.where(F.col("dt") == F.lit("2023-11-24").cast("date"))._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(dt" in plan and "2023-11-24" in plan
+
+
+def test_distinct_rows_lie_in_order_of_time(spark):
+    """So that the detail table is written by day without another shuffle; the events are made up."""
+    days = [f"2019-10-{1 + k % 28:02d} 10:00:00 UTC" for k in range(280)]
+    raw = spark.createDataFrame([(day, "view", k // 2, 1, None, None, 1.0, k // 2, "s") for k, day in enumerate(sorted(days))], RAW_EVENT_SCHEMA)
+    with session_conf(spark, {"spark.sql.adaptive.enabled": "false"}):
+        rows = dedup_events(raw).groupBy(F.spark_partition_id().alias("task")).agg(F.min("event_time").alias("a"), F.max("event_time").alias("b"), F.count("*").alias("n")).collect()
+    assert len(rows) > 1 and sum(r.n for r in rows) == 140
+    ranges = sorted((r.a, r.b) for r in rows)
+    assert all(earlier[1] <= later[0] for earlier, later in zip(ranges, ranges[1:]))

@@ -45,6 +45,25 @@ def test_incremental_detail_equals_batch(spark):
     assert "B" not in {r.user_session for r in state.detail().collect()}
 
 
+def test_rows_of_a_batch_are_shuffled_once(spark):
+    raw = _raw(spark)
+    state = IncrementalDetail(spark, new_run_dir(spark, "inc_test"), max_events=2)
+    state.add(raw.where(F.col("dt_month") == "2019-10"), 0)
+    new = state.new_rows(raw, 1)
+    assert sorted(r.event_time[:10] for r in new.collect()) == ["2019-10-03"] * 2
+    assert new._jdf.queryExecution().sparkPlan().toString().count("Exchange") == 1
+    assert new._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange") == 1
+
+
+def test_a_day_without_time_is_rebuilt_alone(spark):
+    # Made-up events without a readable time; the second batch repeats the first.
+    raw = _raw(spark).where(F.col("event_time") == "bad")
+    state = IncrementalDetail(spark, new_run_dir(spark, "inc_test"), max_events=2)
+    for batch in range(2):
+        state.apply(raw, batch)
+    assert [(r.user_session, r.dt) for r in state.detail().collect()] == [("C", None)]
+
+
 def test_rfm_merge_equals_batch_and_resumes(spark):
     raw = _raw(spark)
     root = new_run_dir(spark, "rfm_merge_test")

@@ -35,6 +35,13 @@ def test_accepted_and_held_rows_are_the_detail(spark, sf001):
     assert named and all(values[name] == n for name, n in named.items())
 
 
+def test_compared_rows_meet_in_order_of_time(spark, sf001):
+    d = wh.detail(spark, sf001)
+    compared = changes.compare_details(d, d)
+    assert compared._jdf.queryExecution().executedPlan().toString().count("rangepartitioning(event_time") == 1
+    assert all(r.file_rows == r.warehouse_rows == r.matched_rows for r in compared.collect())
+
+
 def test_changes_turn_the_earlier_mart_into_the_later_one(spark):
     schema = "id long, value double"
     before = spark.createDataFrame([(1, 1.0), (2, None), (3, 3.0), (4, float("nan"))], schema)

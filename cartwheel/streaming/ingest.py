@@ -75,8 +75,9 @@ def ingest_daily_funnel(
         changes = state.apply(batch, batch_id)
         d = state.detail()
         d = d.join(F.broadcast(changes.days), d["dt"].eqNullSafe(changes.days["dt"]), "left_semi")
-        daily = fn.funnel_daily(d).select("event_type", "session_count", "user_count", "dt")
+        daily = fn.funnel_daily(d).select("event_type", "session_count", "user_count", "dt").persist()
         replace_days(daily, changes.days, funnel_path)
+        daily.unpersist()
 
     _run(raw_event_stream(spark, folder, files_per_batch).writeStream.foreachBatch(each), checkpoint)
     schema = "event_type string, session_count bigint, user_count bigint, dt date"

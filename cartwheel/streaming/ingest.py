@@ -10,14 +10,11 @@ again with the same checkpoint resumes after the last finished micro-batch.
 * `ingest_daily_funnel`: the same, and after each micro-batch the daily funnel rows of the days
   it changed are recomputed from the detail table (reading only those days) and replace the
   stored rows of those days, so late rows update days already written.
-* `stream_bot_sessions`: a stateful stream: exact copies are dropped with streaming
-  deduplication, distinct rows are counted per session in the state store, and each
-  micro-batch's updated counts are written under its id; the largest count per session is its
-  current total.
-
-No watermark is used: late rows must still be counted, however late they are. The state of
-the deduplication therefore grows with the distinct rows; the RocksDB state store keeps it on
-local disk with checkpointed changes rather than in executor memory.
+* `stream_bot_sessions`: each micro-batch's new distinct rows are kept and counted per session in the
+  same tables, without the detail.
+
+No watermark is used: late rows must still be counted, however late they are. All distinct rows are
+kept for that, in tables by day, of which a micro-batch reads only its own days.
 """
 
 from __future__ import annotations
@@ -27,13 +24,10 @@ from pyspark.sql import functions as F
 
 from cartwheel.operators import funnel as fn
 from cartwheel.operators.cleaning import DEFAULT_MAX_EVENTS
-from cartwheel.schemas import EVENT_COLUMNS, RAW_LAYER_SCHEMA
-from cartwheel.session import session_conf
+from cartwheel.schemas import RAW_LAYER_SCHEMA
 from cartwheel.sources.layers import path_exists
 from cartwheel.streaming.detail_state import IncrementalDetail, replace_days
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def raw_event_stream(spark: SparkSession, folder: str, files_per_batch: int = 1, fmt: str = "parquet") -> DataFrame:
     """Raw event files (Parquet with the raw layer's columns, or headered CSV) as a stream."""
@@ -90,26 +84,8 @@ def stream_bot_sessions(
     spark: SparkSession, folder: str, sink: str, checkpoint: str,
     max_events: int = DEFAULT_MAX_EVENTS, files_per_batch: int = 1,
 ) -> DataFrame:
-    """Count distinct rows per non-NULL session over the stream; return the sessions above
-    max_events with their count (user_session, event_cnt)."""
-    with session_conf(spark, {"spark.sql.streaming.stateStore.providerClass": ROCKSDB}):
-        events = raw_event_stream(spark, folder, files_per_batch)
-        counts = (
-            events.select(*EVENT_COLUMNS)
-            .dropDuplicates()
-            .where(F.col("user_session").isNotNull())
-            .groupBy("user_session")
-            .agg(F.count(F.lit(1)).alias("event_cnt"))
-        )
-
-        def each(batch: DataFrame, batch_id: int) -> None:
-            batch.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch={batch_id}")
-
-        _run(counts.writeStream.outputMode("update").foreachBatch(each), checkpoint)
-    schema = "user_session string, event_cnt bigint, batch long"
-    if not path_exists(spark, sink):
-        return spark.createDataFrame([], "user_session string, event_cnt bigint")
-    latest = spark.read.schema(schema).parquet(sink).groupBy("user_session").agg(
-        F.max("event_cnt").alias("event_cnt")
-    )
-    return latest.where(F.col("event_cnt") > max_events)
+    """Count distinct rows per non-NULL session over the stream, in tables below `sink`; return the
+    sessions above max_events with their count (user_session, event_cnt)."""
+    state = IncrementalDetail(spark, sink, max_events)
+    _run(raw_event_stream(spark, folder, files_per_batch).writeStream.foreachBatch(state.add), checkpoint)
+    return state.totals().where(F.col("total") > max_events).select("user_session", F.col("total").alias("event_cnt"))

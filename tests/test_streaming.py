@@ -9,6 +9,7 @@ from cartwheel.operators.cleaning import build_detail, dedup_events, session_eve
 from cartwheel.operators.funnel import funnel_daily
 from cartwheel.schemas import DETAIL_COLUMNS, RAW_LAYER_SCHEMA
 from cartwheel.session import new_run_dir
+from cartwheel.sources.layers import path_exists
 from cartwheel.streaming import ingest
 from tests.conftest import assert_same_rows
 
@@ -70,3 +71,5 @@ def test_bot_session_stream_counts_distinct_rows_once(spark):
     )
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, counts.collect()))
     assert dict(map(tuple, got.collect())) == {"A": 2, "B": 3}
+    # Rows are kept once, in tables by day, not in the stream's checkpoint too.
+    assert not path_exists(spark, f"{root}/ck/state")

@@ -156,7 +156,7 @@ def test_cleaning_shuffles_raw_rows_once(spark, data_root):
         for df in (build_detail(raw), cleaning_summary(raw)):
             plan = df._jdf.queryExecution().executedPlan().toString()
             assert "ReusedExchange" in plan
-            shuffles = [ln for ln in plan.split("\n") if "Exchange hashpartitioning(" in ln and "Reused" not in ln]
+            shuffles = [ln for ln in plan.split("\n") if ("Exchange hashpartitioning(" in ln or "Exchange rangepartitioning(" in ln) and "Reused" not in ln]
             assert len(shuffles) == 2
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")

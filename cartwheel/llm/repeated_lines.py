@@ -13,8 +13,8 @@ has an earlier occurrence that stays.
 
 A text that equals an earlier one, and is long enough to have a gram, goes whole.
 
-Every gram has one earliest occurrence, so the work grows with the words, however often one of
-them occurs. Everything is a DataFrame expression.
+Every occurrence of a gram is held against the earliest one only, so the work grows with the
+words, however often one of them occurs.
 
 Null and empty texts have no words and stay as they are. Documents are in order of doc_id (null
 first), then of their text's hash; rows that repeat both id and text are one document and are
@@ -24,14 +24,19 @@ line break stands if there was one among them, else a space.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwheel.llm.tables import documents, packed, unpacked
+from cartwheel.llm.wordhash import mix
 from cartwheel.session import new_run_dir
 
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 _BLANKS = " \t\n\x0b\f\r"
 _BLANK = r"[\x20\x09-\x0D]"
 # A word with the white space after it, and before it at the start of a text.
@@ -47,27 +52,53 @@ def _word_hashes(text: Column) -> Column:
     return F.transform(F.split(F.btrim(text, F.lit(_BLANKS)), f"{_BLANK}+"), lambda x: F.hash(x))
 
 
-def _least_ahead(keys: Column, window: int, reach: int = 1) -> Column:
-    """For each key the least of the `window` keys from it on, given those of `reach` keys."""
-    if reach >= window:
-        return keys
-    step = min(reach, window - reach)
-    further = lambda k: F.zip_with(k, F.slice(k, step + 1, F.greatest(F.size(k), F.lit(1))), lambda a, b: F.least(a, b))
-    return _bound(keys, lambda k: _least_ahead(further(k), window, reach + step))
-
-
-def _chosen_grams(text: Column, gram_words: int, window_words: int) -> Column:
-    """The chosen grams of a text: n, the place of their first word, and gram, their hash."""
-
-    def choose(words: Column) -> Column:
-        # A word's place stands in the lower half of its key.
-        keys = F.transform(words, lambda x, k: F.shiftleft(x.cast("long"), 32).bitwiseOR(k.cast("long")))
-        least = _least_ahead(F.slice(keys, 1, F.greatest(F.size(words) - (gram_words - 1), F.lit(0))), window_words)
-        place = lambda key: key.bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")
-        gram = lambda key: F.struct(place(key).alias("n"), F.xxhash64(F.slice(words, place(key) + 1, gram_words)).alias("gram"))
-        return F.transform(F.array_distinct(least), gram)
-
-    return _bound(_word_hashes(text), choose)
+def _least_ahead(keys: np.ndarray, window: int) -> np.ndarray:
+    """For each key the least of the `window` keys from it on; the last `window` - 1 keys have none."""
+    reach = 1
+    while reach < window:
+        step = min(reach, window - reach)
+        keys, reach = np.minimum(keys[:-step], keys[step:]), reach + step
+    return keys
+
+
+def chosen_grams(words: pa.ListArray, gram_words: int, window_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The chosen grams of texts given as word hashes: each one's text, the place of its first word
+    there, and its hash."""
+    sizes = pc.fill_null(pc.list_value_length(words), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    hashes = words.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+    grams = np.maximum(sizes - (gram_words - 1), 0)
+    # Every text's grams stand in a row, with a gap behind them that no window crosses.
+    room = grams + np.where(grams > 0, window_words - 1, 0)
+    starts, bounds = np.cumsum(sizes) - sizes, np.cumsum(grams) - grams
+    text = np.repeat(np.arange(len(sizes)), grams)
+    place = np.arange(len(text)) - bounds[text]
+    keys = np.full(int(room.sum()), np.iinfo(np.int64).max)
+    first = starts[text] + place
+    at = (np.cumsum(room) - room)[text] + place
+    # A gram's number stands in the lower half of its key.
+    keys[at] = (hashes[first] << 32) | np.arange(len(text))
+    least = _least_ahead(keys, window_words)[at] & 0xFFFFFFFF
+    chosen = least[np.diff(least, prepend=-1) != 0]
+    gram = np.zeros(len(chosen), np.uint64)
+    for k in range(gram_words):
+        gram = mix(gram * _STEP + hashes[first[chosen] + k].view(np.uint64))
+    return text[chosen], place[chosen].astype(np.int32), gram.view(np.int64)
+
+
+def _passage_grams(texts: DataFrame, gram_words: int, window_words: int) -> DataFrame:
+    """The chosen grams of all texts: doc, n, the place of their first word, and gram, their hash."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 1000):
+                some = batch.slice(at, 1000)
+                text, place, gram = chosen_grams(some.column(2), gram_words, window_words)
+                columns = [some.column(0).take(pa.array(text)), some.column(1).take(pa.array(text)), pa.array(place), pa.array(gram)]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_hash", "n", "gram"])
+
+    doc_id = texts.schema["doc"].dataType["doc_id"].dataType.simpleString()
+    found = texts.select("doc.*", _word_hashes(F.col("text")).alias("words")).mapInArrow(choose, f"doc_id {doc_id}, text_hash long, n int, gram long")
+    return found.select(F.struct("doc_id", "text_hash").alias("doc"), "n", "gram")
 
 
 def _equal_run(a: Column, b: Column) -> Column:
@@ -90,22 +121,22 @@ def words_to_keep(docs: DataFrame, gram_words: int = 25, window_words: int = 25)
         rows.write.parquet(path)
         return spark.read.schema(rows.schema).parquet(path)
 
-    grams = written(texts.select("doc", F.inline(_chosen_grams(F.col("text"), gram_words, window_words))), "passage_grams")
+    grams = written(_passage_grams(texts, gram_words, window_words), "passage_grams")
     # A whole text that occurred before goes as one passage; its grams need no matching.
     long_enough = grams.select("doc").distinct()
     same = long_enough.groupBy(F.col("doc.text_hash").alias("text_hash")).agg(F.min("doc").alias("first"), F.count("*").alias("times")).where("times > 1")
     copies = written(long_enough.join(same, F.col("doc.text_hash") == F.col("text_hash")).where("doc <> first").select("doc"), "passage_copies")
     grams = grams.join(copies, "doc", "left_anti")
-    # Earliest occurrences are written before they are joined, so that Spark can split the rows of
-    # a gram that occurs very often among tasks.
-    first = written(grams.groupBy("gram").agg(F.min(F.struct("doc", "n")).alias("first"), F.count("*").alias("times")).where("times > 1").drop("times"), "passage_firsts")
-    later = F.struct("doc", "n") != F.col("first")
+    # Occurrences pass by in order, each next to the earliest one, so none waits in memory.
+    in_gram = Window.partitionBy("gram").orderBy("doc", "n").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    later = F.struct("doc", "n") != F.struct("first.doc", "first.n")
+    repeated = grams.withColumn("first", F.first(F.struct("doc", "n")).over(in_gram)).where(later)
     # Between neighbours that continue the same match there is nothing to extend.
     in_text = Window.partitionBy("doc").orderBy("n")
     match = F.struct(F.col("first.doc").alias("doc"), (F.col("first.n") - F.col("n")).alias("shift"))
     goes_on = lambda other: F.coalesce(other(match).over(in_text) == match, F.lit(False)) & (F.abs(other("n").over(in_text) - F.col("n")) <= gram_words)
     matches = written(
-        grams.join(first, "gram").where(later).select("gram", "doc", "n", "first", (goes_on(F.lag) & goes_on(F.lead)).alias("inner")), "passage_matches"
+        repeated.select("gram", "doc", "n", "first", (goes_on(F.lag) & goes_on(F.lead)).alias("inner")), "passage_matches"
     )
     edges = matches.where(~F.col("inner"))
     # The words around the grams at the edges, and around their earliest occurrences.
@@ -118,11 +149,8 @@ def words_to_keep(docs: DataFrame, gram_words: int = 25, window_words: int = 25)
         F.reverse(F.slice(words, F.greatest(at["n"] + 1 - most, F.lit(1)), F.least(at["n"], F.lit(most)))).alias("before"),
         F.slice(words, at["n"] + 1 + gram_words, most).alias("after"),
     )
-    contexts = written(
-        texts.join(asked, "doc").select("doc", F.inline(_bound(_word_hashes(F.col("text")), lambda words: F.transform("places", around(words))))), "passage_contexts"
-    )
-    earliest = written(contexts.groupBy("gram").agg(F.min(F.struct("doc", "n", "before", "after")).alias("first")), "passage_edges")
-    extended = contexts.join(earliest, "gram").where(F.struct("doc", "n") != F.struct("first.doc", "first.n")).select(
+    contexts = texts.join(asked, "doc").select("doc", F.inline(_bound(_word_hashes(F.col("text")), lambda words: F.transform("places", around(words)))))
+    extended = contexts.withColumn("first", F.first(F.struct("doc", "n", "before", "after")).over(in_gram)).where(later).select(
         "doc",
         (F.col("n") - _equal_run(F.col("before"), F.col("first.before"))).alias("from"),
         (F.col("n") + gram_words + _equal_run(F.col("after"), F.col("first.after"))).alias("to"),

@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -133,6 +134,29 @@ def test_words_go_only_and_always_where_they_repeat(corpus, corpus_rows):
         assert stays | may_go == set(range(len(text)))
 
 
+def test_grams_are_chosen_as_one_by_one():
+    r = np.random.default_rng(5)
+    texts = [None, [], *([int(x) for x in r.integers(-1, 2, n)] for n in (2, 3, 4, 9, 40))]
+    text, place, gram = repeated_lines.chosen_grams(pa.array(texts, pa.list_(pa.int32())), 3, 4)
+    exp = []
+    for k, words in enumerate(texts):
+        starts = range(len(words or []) - 2)
+        exp += [(k, n) for n in sorted({min(starts[i : i + 4], key=lambda n: (words[n], n)) for i in starts})]
+    assert list(zip(text.tolist(), place.tolist())) == exp
+    runs = [tuple(texts[k][n : n + 3]) for k, n in exp]
+    assert len(set(runs)) == len(set(gram.tolist())) == len(set(zip(runs, gram.tolist()))) < len(runs)
+
+
+def test_passages_that_occur_often_are_not_joined(spark):
+    """A made-up passage in many texts: occurrences are held against the first one in one pass."""
+    passage = " ".join(f"p{k}" for k in range(60))
+    docs = spark.createDataFrame([(k, f"a{k} {passage} b{k}") for k in range(50)], "doc_id long, text string")
+    kept = repeated_lines.words_to_keep(docs)
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Join" in line and "gram" in line]
+    assert sorted((r.doc_id, [tuple(x) for x in r.kept], r.rest) for r in kept.collect()) == [(k, [(0, 1)], 61) for k in range(1, 50)]
+
+
 def test_passage_inside_lines_goes(spark):
     passage = " ".join(f"p{k}" for k in range(51))
     rows = [(1, f"one two {passage} three\nfour"), (2, f"  five\tsix {passage} seven  eight\nnine"), (3, f"ten {passage.replace(' p30 ', chr(10) + 'p30 ')} eleven")]
